@@ -6,6 +6,7 @@ import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.storagelevel import StorageLevel
 
 # Dimension tables above this many rows are joined with a shuffle instead of a broadcast.
 BROADCAST_MAX_ROWS = 2_000_000
@@ -42,6 +43,14 @@ def broadcast_if_small(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> Dat
 
 
 def cut_lineage(df: DataFrame) -> DataFrame:
-    """Materialise `df` in the checkpoint folder (reliable, survives executor loss)."""
+    """Materialise `df` in the checkpoint folder (reliable, survives executor loss).
+
+    The rows are cached first so that writing the checkpoint does not compute them a second time;
+    the cache is released once the checkpoint files exist.
+    """
     work_root(df.sparkSession)
-    return df.checkpoint(eager=True)
+    df.persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        return df.checkpoint(eager=True)
+    finally:
+        df.unpersist()
