@@ -147,3 +147,10 @@ def route_risk(spark: SparkSession, data_dir: str) -> DataFrame:
     requests = _t(spark, data_dir, "trip_requests")
     routes = routing.delay_aware_routes(requests, *_delay_inputs(spark, data_dir))
     return routing.route_risk(routes, requests, resolve_headway(spark, data_dir))
+
+
+def recommend_routes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """A recommended delay-aware route per trip request with alternatives, headways, risk and reason."""
+    nodes, edges, overlay, bands = _delay_inputs(spark, data_dir)
+    return routing.recommend_routes(_t(spark, data_dir, "trip_requests"), nodes, edges, overlay, bands,
+                                    _t(spark, data_dir, "network_stations"), resolve_headway(spark, data_dir))
