@@ -156,3 +156,25 @@ def backfill_by_shift(matrix: DataFrame,
     for p in parts[1:]:
         out = out.unionByName(p)
     return out
+
+
+def station_catalog(network: DataFrame) -> DataFrame:
+    """(line, seq, station) of every network row in line order; the loop's repeated end row is kept."""
+    return network.select(F.col("line").cast("int").alias("line"), F.col("seq").cast("int").alias("seq"),
+                          "station").orderBy("line", "seq")
+
+
+def impute_by_schedule(matrix: DataFrame, network: DataFrame) -> DataFrame:
+    """Fill empty hour cells of the duration matrix with the segment's scheduled run time.
+
+    Segments without a schedule keep their nulls. The schedule is the network dimension, joined
+    as a size-checked broadcast.
+    """
+    sched = broadcast_if_small(
+        network_segments(network).groupBy("station", "prev_station", "line", "direction")
+        .agg(F.min("schedule").alias("_sched")))
+    joined = matrix.join(sched, ["station", "prev_station", "line", "direction"], "left")
+    return joined.select(
+        *[c for c in matrix.columns if c not in HOUR_COLUMNS],
+        *[F.coalesce(F.col(h), F.col("_sched").cast("double")).alias(h) for h in HOUR_COLUMNS],
+    )

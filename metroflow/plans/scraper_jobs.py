@@ -77,3 +77,14 @@ def historical_means(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def chronological_split(spark: SparkSession, data_dir: str) -> DataFrame:
     return feat.chronological_split(feature_table(spark, data_dir))
+
+
+def station_catalog(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every (line, seq, station) of the network in line order."""
+    return scraper.station_catalog(read_table(spark, data_dir, "network_stations"))
+
+
+def impute_by_schedule(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The duration matrix with empty hours filled by the segment's scheduled run time."""
+    return scraper.impute_by_schedule(scraper_segment_matrix(spark, data_dir),
+                                      read_table(spark, data_dir, "network_stations"))

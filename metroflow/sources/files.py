@@ -17,6 +17,8 @@ def export_segment_csv(matrix: DataFrame, path: str) -> None:
     (
         matrix.write.mode("overwrite")
         .option("header", True)
+        .option("ignoreLeadingWhiteSpace", False)
+        .option("ignoreTrailingWhiteSpace", False)
         .partitionBy("station", "prev_station")
         .csv(path)
     )
@@ -52,3 +54,64 @@ def read_segment_files(spark: SparkSession, folder: str) -> DataFrame:
         *HOUR_COLUMNS,
         name.rlike(SEGMENT_FILE_NAME).alias("_ok"),
     ).filter(F.col("_ok")).drop("_ok")
+
+
+def read_network_csv(spark: SparkSession, path: str, encoding: str = "x-windows-949") -> DataFrame:
+    """Read a station-file export (line, seq, station, run_time, ...) written in CP949.
+
+    Every column is read as text so codes keep their leading zeros; `line` and `seq` are cast.
+    Java's plain `cp949` charset mangles some syllables, so the Windows variant is the default.
+    Spark only accepts charsets outside the Unicode/Latin-1 set with `spark.sql.legacy.javaCharsets`
+    enabled, so this reader turns that session setting on.
+    """
+    allow_java_charsets(spark, encoding)
+    raw = (
+        spark.read.option("header", True).option("encoding", encoding).option("inferSchema", False)
+        .option("ignoreLeadingWhiteSpace", False).option("ignoreTrailingWhiteSpace", False).csv(path)
+    )
+    out = raw
+    for c in ("line", "seq"):
+        if c in raw.columns:
+            out = out.withColumn(c, F.col(c).try_cast("int"))
+    if "station_id" in raw.columns:
+        out = out.withColumn("station_id", F.col("station_id").try_cast("long"))
+    return out
+
+
+STANDARD_CHARSETS = {"utf-8", "utf8", "us-ascii", "iso-8859-1", "utf-16", "utf-16be", "utf-16le", "utf-32"}
+
+
+def allow_java_charsets(spark: SparkSession, encoding: str) -> None:
+    """Enable Java charsets (such as CP949) for CSV reads and writes in this session when needed."""
+    if encoding.lower() not in STANDARD_CHARSETS:
+        spark.conf.set("spark.sql.legacy.javaCharsets", "true")
+
+
+def read_daily_csv(spark: SparkSession, root: str, pattern: str = "train*.csv") -> DataFrame:
+    """Stack the scraper's per-date CSV folders (`<root>/<yyyy-MM-dd>/train*.csv`) by column name.
+
+    Daily files do not share one header, so each file's own first line names its columns and the
+    values are matched by name (a column a file lacks is null). The folder date becomes
+    `folder_date`. Files are plain comma-separated text without quoted commas, as the scraper
+    writes them; every value is text.
+    """
+    lines = (
+        spark.read.option("pathGlobFilter", pattern).option("recursiveFileLookup", True).text(root)
+        .select(F.regexp_replace("value", "^\ufeff", "").alias("value"),
+                F.col("_metadata.file_path").alias("_path"),
+                F.col("_metadata.file_block_start").alias("_block"),
+                F.monotonically_increasing_id().alias("_id"))
+    )
+    firsts = lines.filter(F.col("_block") == 0).groupBy("_path").agg(F.min("_id").alias("_hid"))
+    headers = lines.join(firsts, (lines["_path"] == firsts["_path"]) & (lines["_id"] == firsts["_hid"]), "left_semi") \
+        .select(F.col("_path").alias("_hpath"), F.col("_id").alias("_hid"), F.split("value", ",").alias("_names"))
+    body = lines.join(headers, (lines["_path"] == headers["_hpath"]), "inner").filter(F.col("_id") != F.col("_hid"))
+    body = body.filter(F.length("value") > 0).select(
+        "_path", F.map_from_arrays("_names", F.slice(
+            F.concat(F.split("value", ","), F.array_repeat(F.lit(None).cast("string"), F.size("_names"))),
+            1, F.size("_names"))).alias("_row"))
+    names = sorted({n for r in headers.select(F.explode("_names").alias("n")).distinct().collect() for n in [r.n]})
+    return body.select(
+        *[F.col("_row").getItem(n).alias(n) for n in names],
+        F.try_to_date(F.regexp_extract("_path", r"/(\d{4}-\d{2}-\d{2})/[^/]*$", 1), "yyyy-MM-dd").alias("folder_date"),
+    )
