@@ -19,6 +19,11 @@ SQL_FILES = {
     "route_direction": "route_direction.sql",
     "latest_rows": "latest_rows.sql",
     "repair_outliers": "repair_outliers.sql",
+    "null_profile": "null_profile.sql",
+    "scraper_segment_matrix": "scraper_segment_matrix.sql",
+    "backfill_by_shift": "backfill_by_shift.sql",
+    "neighbour_edges": "neighbour_edges.sql",
+    "feed_health": "feed_health.sql",
 }
 
 
@@ -31,7 +36,7 @@ def statement(name: str) -> str:
     """The SQL of one job, with the fact-table and delay-statistics queries substituted where used."""
     text = _read(SQL_FILES[name])
     return text.replace("{facts}", _read("hourly_segment_facts.sql")).replace(
-        "{delay_stats}", _read("hourly_delay_stats.sql"))
+        "{delay_stats}", _read("hourly_delay_stats.sql")).replace("{matrix}", _read("scraper_segment_matrix.sql"))
 
 
 def all_statements() -> dict[str, str]:

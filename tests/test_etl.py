@@ -8,7 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from metroflow.operators import etl
-from metroflow.plans import feed_jobs, network_jobs, oracles, scraper_jobs
+from metroflow.plans import feed_jobs, network_jobs, oracles, scraper_jobs, stream_jobs
 from metroflow.sources.feed import SNAPSHOT_SCHEMA, feed_records, quarantine
 
 # Records made up for the test, shaped like the collector's realtime arrival items.
@@ -99,7 +99,9 @@ JOBS = {
     "transfer_stations": network_jobs.transfer_stations, "top_transfer_stations": network_jobs.top_transfer_stations,
     "time_bands": network_jobs.time_bands, "station_lookup": network_jobs.station_lookup,
     "route_direction": network_jobs.route_direction, "latest_rows": scraper_jobs.latest_rows,
-    "repair_outliers": scraper_jobs.repair_outliers,
+    "repair_outliers": scraper_jobs.repair_outliers, "null_profile": scraper_jobs.null_profile,
+    "scraper_segment_matrix": scraper_jobs.scraper_segment_matrix, "backfill_by_shift": scraper_jobs.backfill_by_shift,
+    "neighbour_edges": network_jobs.neighbour_edges, "feed_health": stream_jobs.feed_health,
 }
 
 
