@@ -35,9 +35,29 @@ def null_profile(df: DataFrame) -> DataFrame:
     return counts.select(F.inline(rows))
 
 
+def _top_k(df: DataFrame, key: F.Column, order: list, n: int, below: bool) -> DataFrame:
+    """Exact top-n by `order`, where `key` is the leading sort value.
+
+    A large n makes Spark's ordered take merge n rows from every partition in one task, so the
+    rows are first cut at an approximate quantile of `key` chosen to keep a margin above n; the
+    cut is verified by a count and dropped if it kept too few rows.
+    """
+    total = df.count()
+    if n >= total:
+        return df.orderBy(*order)
+    share = min(1.0, 1.5 * n / total + 1000.0 / total)
+    q = share if below else 1.0 - share
+    cut = df.select(key.cast("double").alias("_k")).approxQuantile("_k", [q], 0.001)[0]
+    kept = df.filter(key.cast("double") <= cut) if below else df.filter(key.cast("double") >= cut)
+    if kept.count() < n:
+        kept = df
+    return kept.orderBy(*order).limit(n)
+
+
 def latest_rows(arrivals: DataFrame, n: int = 100_000) -> DataFrame:
-    """The `n` most recent rows by poll time, then log id (a top-k, not a full sort)."""
-    return arrivals.orderBy(F.col("call_time").desc(), F.col("log_id").desc()).limit(n)
+    """The `n` most recent rows by poll time, then log id."""
+    order = [F.col("call_time").desc(), F.col("log_id").desc()]
+    return _top_k(arrivals, F.unix_micros(F.col("call_time").cast("timestamp")), order, n, below=False)
 
 
 def sample_rows(arrivals: DataFrame, n: int = 100_000, seed: int = 42) -> DataFrame:
@@ -47,12 +67,8 @@ def sample_rows(arrivals: DataFrame, n: int = 100_000, seed: int = 42) -> DataFr
     depend on partitioning because the hash is a pure function of (seed, log_id).
     """
     key = F.xxhash64(F.lit(int(seed)), F.col("log_id"))
-    return (
-        arrivals.withColumn("_draw", key)
-        .orderBy("_draw", "log_id")
-        .limit(n)
-        .drop("_draw")
-    )
+    keyed = arrivals.withColumn("_draw", key)
+    return _top_k(keyed, F.col("_draw"), [F.col("_draw"), F.col("log_id")], n, below=True).drop("_draw")
 
 
 def line_sequences(network: DataFrame) -> DataFrame:
