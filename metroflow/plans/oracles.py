@@ -1,4 +1,4 @@
-"""Reference SQL statements (DuckDB dialect) stating what some jobs return, used by the tests."""
+"""SQL statements (DuckDB dialect) stating what some jobs return, used by the tests."""
 
 from __future__ import annotations
 

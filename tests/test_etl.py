@@ -106,7 +106,7 @@ JOBS = {
 
 
 @pytest.mark.parametrize("name", sorted(oracles.SQL_FILES))
-def test_job_matches_reference_sql(spark, small_dir, name):
+def test_job_matches_sql_statement(spark, small_dir, name):
     con = duckdb.connect()
     for f in os.listdir(small_dir):
         if f.endswith(".parquet"):
