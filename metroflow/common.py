@@ -18,17 +18,18 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 
 
 def work_root(spark: SparkSession) -> str:
-    """The shared folder named by `spark.checkpoint.dir`.
+    """The shared folder named by `spark.checkpoint.dir` (or, when unset, below the warehouse).
 
     Streams, model bundles and lineage cuts live there so that every executor can reach them.
     """
     root = spark.sparkContext.getCheckpointDir()
     if not root:
         root = spark.conf.get("spark.checkpoint.dir", None)
-        if root:
-            spark.sparkContext.setCheckpointDir(root)
-    if not root:
-        raise RuntimeError("spark.checkpoint.dir is not set; point it at a folder shared by the cluster")
+        if not root:
+            # Unset: use the session's warehouse location, which a cluster keeps on shared storage.
+            root = spark.conf.get("spark.sql.warehouse.dir").rstrip("/") + "/_checkpoints"
+        spark.sparkContext.setCheckpointDir(root)
+        root = spark.sparkContext.getCheckpointDir() or root
     return root.rstrip("/")
 
 
