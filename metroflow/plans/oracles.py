@@ -24,6 +24,7 @@ SQL_FILES = {
     "backfill_by_shift": "backfill_by_shift.sql",
     "neighbour_edges": "neighbour_edges.sql",
     "feed_health": "feed_health.sql",
+    "graph_stats": "graph_stats.sql",
 }
 
 
