@@ -25,6 +25,9 @@ SQL_FILES = {
     "neighbour_edges": "neighbour_edges.sql",
     "feed_health": "feed_health.sql",
     "graph_stats": "graph_stats.sql",
+    "timetable_departures": "timetable_departures.sql",
+    "headway_by_hour": "headway_by_hour.sql",
+    "service_span": "service_span.sql",
 }
 
 
@@ -35,7 +38,8 @@ def _read(file: str) -> str:
 
 def statement(name: str) -> str:
     """The SQL of one job, with the fact-table and delay-statistics queries substituted where used."""
-    text = _read(SQL_FILES[name])
+    text = _read(SQL_FILES[name]).replace("{departures}", _read("timetable_departures.sql"))
+    text = text.replace("{elements}", _read("timetable_elements.sql"))
     return text.replace("{facts}", _read("hourly_segment_facts.sql")).replace(
         "{delay_stats}", _read("hourly_delay_stats.sql")).replace("{matrix}", _read("scraper_segment_matrix.sql"))
 

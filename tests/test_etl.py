@@ -102,7 +102,8 @@ JOBS = {
     "repair_outliers": scraper_jobs.repair_outliers, "null_profile": scraper_jobs.null_profile,
     "scraper_segment_matrix": scraper_jobs.scraper_segment_matrix, "backfill_by_shift": scraper_jobs.backfill_by_shift,
     "neighbour_edges": network_jobs.neighbour_edges, "feed_health": stream_jobs.feed_health,
-    "graph_stats": network_jobs.graph_stats,
+    "graph_stats": network_jobs.graph_stats, "timetable_departures": network_jobs.timetable_departures,
+    "headway_by_hour": network_jobs.headway_by_hour, "service_span": network_jobs.service_span,
 }
 
 
