@@ -107,8 +107,8 @@ def resolve_headway(timetables: DataFrame, line_headways: DataFrame, network: Da
         "station", "line",
         F.explode(F.array(F.lit("weekday"), F.lit("weekend"))).alias("day_kind"),
     ).select("station", "line", "day_kind", F.explode(F.sequence(F.lit(0), F.lit(23))).alias("hour"))
-    has_tt = parse_timetables(timetables).filter(F.col("parseable")).select(
-        F.col("station").alias("_ts"), F.col("line").cast("int").alias("_tl"), "station_id").dropDuplicates(["_ts", "_tl"])
+    has_tt = parse_timetables(timetables).filter(F.col("parseable")).groupBy(
+        F.col("station").alias("_ts"), F.col("line").cast("int").alias("_tl")).agg(F.min("station_id").alias("station_id"))
     hb = headway_by_hour(timetables).filter(F.col("direction") == "up").select(
         F.col("station_id").alias("_hsid"),
         F.when(F.col("day_type") == "weekday", F.lit("weekday"))
