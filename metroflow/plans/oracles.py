@@ -29,6 +29,9 @@ SQL_FILES = {
     "headway_by_hour": "headway_by_hour.sql",
     "service_span": "service_span.sql",
     "resolve_headway": "resolve_headway.sql",
+    "transfer_headway_table": "transfer_headway_table.sql",
+    "station_status": "station_status.sql",
+    "stream_hourly_stats": "stream_hourly_stats.sql",
 }
 
 
@@ -40,7 +43,7 @@ def _read(file: str) -> str:
 def statement(name: str) -> str:
     """The SQL of one job, with the fact-table and delay-statistics queries substituted where used."""
     text = _read(SQL_FILES[name]).replace("{departures}", _read("timetable_departures.sql"))
-    text = text.replace("{headways}", _read("headway_by_hour.sql"))
+    text = text.replace("{headways}", _read("headway_by_hour.sql")).replace("{records}", _read("feed_records.sql"))
     text = text.replace("{elements}", _read("timetable_elements.sql"))
     return text.replace("{facts}", _read("hourly_segment_facts.sql")).replace(
         "{delay_stats}", _read("hourly_delay_stats.sql")).replace("{matrix}", _read("scraper_segment_matrix.sql"))

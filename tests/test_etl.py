@@ -105,6 +105,8 @@ JOBS = {
     "graph_stats": network_jobs.graph_stats, "timetable_departures": network_jobs.timetable_departures,
     "headway_by_hour": network_jobs.headway_by_hour, "service_span": network_jobs.service_span,
     "resolve_headway": network_jobs.resolve_headway,
+    "transfer_headway_table": network_jobs.transfer_headway_table, "station_status": stream_jobs.station_status,
+    "stream_hourly_stats": stream_jobs.stream_hourly_stats,
 }
 
 
