@@ -32,6 +32,8 @@ SQL_FILES = {
     "transfer_headway_table": "transfer_headway_table.sql",
     "station_status": "station_status.sql",
     "stream_hourly_stats": "stream_hourly_stats.sql",
+    "stream_ingest_arrivals": "stream_ingest_arrivals.sql",
+    "route_eta": "route_eta.sql",
 }
 
 

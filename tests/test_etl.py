@@ -107,6 +107,7 @@ JOBS = {
     "resolve_headway": network_jobs.resolve_headway,
     "transfer_headway_table": network_jobs.transfer_headway_table, "station_status": stream_jobs.station_status,
     "stream_hourly_stats": stream_jobs.stream_hourly_stats,
+    "stream_ingest_arrivals": stream_jobs.stream_ingest_arrivals, "route_eta": network_jobs.route_eta,
 }
 
 
