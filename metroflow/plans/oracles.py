@@ -34,6 +34,8 @@ SQL_FILES = {
     "stream_hourly_stats": "stream_hourly_stats.sql",
     "stream_ingest_arrivals": "stream_ingest_arrivals.sql",
     "route_eta": "route_eta.sql",
+    "build_route_graph": "build_route_graph.sql",
+    "forward_fill": "forward_fill.sql",
 }
 
 

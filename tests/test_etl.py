@@ -108,6 +108,7 @@ JOBS = {
     "transfer_headway_table": network_jobs.transfer_headway_table, "station_status": stream_jobs.station_status,
     "stream_hourly_stats": stream_jobs.stream_hourly_stats,
     "stream_ingest_arrivals": stream_jobs.stream_ingest_arrivals, "route_eta": network_jobs.route_eta,
+    "build_route_graph": network_jobs.build_route_graph, "forward_fill": feed_jobs.forward_fill,
 }
 
 
