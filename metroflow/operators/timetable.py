@@ -135,14 +135,15 @@ def resolve_headway(timetables: DataFrame, line_headways: DataFrame, network: Da
 
 
 def departure_offsets(timetables: DataFrame) -> DataFrame:
-    """Sorted departure offsets in seconds after midnight per (station_id, day_type, direction).
+    """Sorted departure offsets in seconds after midnight per (station, line, day_type, direction).
 
-    Hours 0..4 belong to the next calendar day, so they are offset by 24 hours.
+    Hours 0..4 belong to the next calendar day, so they are offset by 24 hours. A station listed
+    twice on one line (a loop's end) has its timetables merged.
     """
     deps = timetable_departures(timetables)
     off = (F.when(F.col("hour") < 5, F.col("hour") + 24).otherwise(F.col("hour")) * 3600
            + F.col("minute") * 60).cast("long")
-    return deps.groupBy("station_id", "day_type", "direction").agg(
+    return deps.groupBy("station", "line", "day_type", "direction").agg(
         F.sort_array(F.collect_list(off)).alias("offsets"))
 
 
@@ -154,9 +155,10 @@ def next_departure(requests: DataFrame, timetables: DataFrame, holidays: DataFra
     is found with array functions, so requests are neither shuffled nor multiplied by departures.
     """
     stations = broadcast_if_small(timetables.select(
-        F.col("station").alias("_st"), F.col("line").cast("int").alias("line"), "station_id"))
+        F.col("station").alias("_st"), F.col("line").cast("int").alias("line")).distinct())
     hol = broadcast_if_small(holidays.select(F.col("holiday_date").alias("_hd")).distinct())
-    offsets = broadcast_if_small(departure_offsets(timetables).withColumnRenamed("station_id", "_osid"))
+    offsets = broadcast_if_small(departure_offsets(timetables).select(
+        F.col("station").alias("_ost"), F.col("line").alias("_oline"), "day_type", "direction", "offsets"))
     day = F.to_date("departure")
     req = requests.select("request_id", "origin", "start_line", "departure").join(
         hol, day == hol["_hd"], "left")
@@ -166,9 +168,9 @@ def next_departure(requests: DataFrame, timetables: DataFrame, holidays: DataFra
     matched = req.join(stations, (req["origin"] == stations["_st"])
                        & (F.col("start_line").isNull() | (F.col("start_line") == stations["line"])))
     both = matched.withColumn("direction", F.explode(F.array(F.lit("up"), F.lit("down"))))
-    joined = both.join(offsets, (both["station_id"] == offsets["_osid"]) & (both["day_type"] == offsets["day_type"])
-                       & (both["direction"] == offsets["direction"]), "left").drop(offsets["day_type"]).drop(
-        offsets["direction"])
+    joined = both.join(offsets, (both["_st"] == offsets["_ost"]) & (both["line"] == offsets["_oline"])
+                       & (both["day_type"] == offsets["day_type"]) & (both["direction"] == offsets["direction"]),
+                       "left").drop(offsets["day_type"]).drop(offsets["direction"])
     midnight = F.to_timestamp_ntz(F.to_date("departure"))
     since = (F.hour("departure") * 3600 + F.minute("departure") * 60).cast("double") + F.second("departure")
     nxt = F.array_min(F.filter(F.col("offsets"), lambda x: x.cast("double") >= since))

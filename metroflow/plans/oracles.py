@@ -36,6 +36,7 @@ SQL_FILES = {
     "route_eta": "route_eta.sql",
     "build_route_graph": "build_route_graph.sql",
     "forward_fill": "forward_fill.sql",
+    "next_departure": "next_departure.sql",
 }
 
 
