@@ -18,7 +18,7 @@ import ahocorasick
 import numpy as np
 import pyarrow as pa
 import regex
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 
 # How the rank files split a text into the pieces that are encoded on their own.
 SPLIT_PATTERN = (r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+")
@@ -46,10 +46,10 @@ def split_pieces(text: str) -> list[str]:
     return regex.findall(SPLIT_PATTERN, text)
 
 
-def read_ranks(spark: SparkSession, path: str) -> dict[bytes, int]:
+def read_ranks(path: str) -> dict[bytes, int]:
     """Token bytes and ids of a rank file (a line each: base64 bytes, blank, id)."""
-    rows = spark.read.text(path if "://" in path else f"file://{os.path.abspath(path)}").collect()
-    return {base64.b64decode(a): int(b) for a, b in (r.value.split() for r in rows if r.value)}
+    with open(path, "rb") as lines:
+        return {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, lines)}
 
 
 class PrefixEncoder:
@@ -201,7 +201,7 @@ def encode(documents: DataFrame, ranks_path: str, id_col: str = "doc_id", text_c
     decode to. Null and empty texts have no tokens.
     """
     spark = documents.sparkSession
-    shared = spark.sparkContext.broadcast(KnownPieces(PrefixEncoder(read_ranks(spark, ranks_path))))
+    shared = spark.sparkContext.broadcast(KnownPieces(PrefixEncoder(read_ranks(ranks_path))))
     kind = documents.schema[id_col].dataType.simpleString()
 
     def run(batches):

@@ -122,3 +122,28 @@ def connected_components(edges: DataFrame) -> DataFrame:
         labels = new.select("node", "component")
         if new.where("component <> before").isEmpty():
             return labels
+
+
+def links_in_groups(members: DataFrame, near: Callable, rows: int = BLOCK_ROWS) -> DataFrame:
+    """(node, links, component) for the members (component, node, copies, ...) of candidate groups.
+
+    `near(table)` tells which rows of an Arrow table are truly linked, as a matrix. `links` counts a node's
+    linked members, each with its `copies`; `component` is the smallest node reached through true links.
+    Pairs are counted where they meet and never written out.
+    """
+
+    def compare(table):
+        table = table.combine_chunks()
+        ids, copies, sides = (table[c].to_numpy() for c in ("node", "copies", "side"))
+        links, root = np.empty(len(ids), np.int64), np.empty(len(ids), np.int64)
+        for lo, hi in bounds_of(table["piece"].to_numpy()):
+            found = linked_rows(near(table.slice(lo, hi - lo)), sides[lo:hi])
+            links[lo:hi] = found @ copies[lo:hi]
+            root[lo:hi] = roots(found, ids[lo:hi])
+        yield pa.RecordBatch.from_arrays([pa.array(ids), pa.array(links), pa.array(root)], names=["node", "links", "root"])
+
+    pieces = in_block_pairs(members, "component", "node", rows).drop("component")
+    compared = stored(over_pieces(pieces, compare, "node long, links long, root long"), "links")
+    components = connected_components(compared.select(F.col("root").alias("a"), F.col("node").alias("b")))
+    return compared.groupBy("node").agg(F.sum("links").alias("links")).join(components, "node", "left").select(
+        "node", "links", F.coalesce("component", "node").alias("component"))

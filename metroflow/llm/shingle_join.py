@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from metroflow.llm.groups import (
-    bounds_of, connected_components, in_block_pairs, linked_rows, over_pieces, roots, stored)
+    bounds_of, connected_components, in_block_pairs, linked_rows, links_in_groups, over_pieces, roots, stored)
 from metroflow.llm.text import as_bytes, mix, shingle_sets
 
 POSITIONS = 64  # min-hash values of a document
@@ -166,24 +166,10 @@ def near_copies(documents: DataFrame, id_col: str = "doc_id", text_col: str = "t
     members = groups.join(reps.select(F.col("rep").alias("node"), "copies"), "node").join(
         texts.withColumnRenamed("doc", "node"), "node").dropDuplicates(["node"])
 
-    def compare(table):
-        table = table.combine_chunks()
-        texts, ids = as_bytes(table["text"]), table["node"].to_numpy()
-        copies, sides = table["copies"].to_numpy(), table["side"].to_numpy()
-        found, links, root = [], [], []
-        for lo, hi in bounds_of(table["piece"].to_numpy()):
-            near = linked_rows(jaccard_links(shingle_sets(texts[lo:hi], words), similarity), sides[lo:hi])
-            found.append(ids[lo:hi])
-            links.append(near @ copies[lo:hi])
-            root.append(roots(near, ids[lo:hi]))
-        yield pa.RecordBatch.from_arrays([pa.array(np.concatenate(x).astype(np.int64)) for x in (found, links, root)],
-                                         names=["rep", "links", "root"])
-
-    pieces = in_block_pairs(members, "component", "node", small // 2).select("piece", "side", "node", "copies", "text")
-    compared = stored(over_pieces(pieces, compare, "rep long, links long, root long"), "links")
-    components = connected_components(compared.select(F.col("root").alias("a"), F.col("rep").alias("b")))
-    linked = compared.groupBy("rep").agg(F.sum("links").alias("links")).join(
-        components.withColumnRenamed("node", "rep"), "rep", "left")
+    def near(table):
+        return jaccard_links(shingle_sets(as_bytes(table["text"]), words), similarity)
+
+    linked = links_in_groups(members, near, small // 2).withColumnRenamed("node", "rep")
     classes = (reps.select("set_a", "set_b", "rep", "copies").join(linked, "rep", "left")
                .select("set_a", "set_b", "rep", (F.coalesce("links", F.lit(0)) + F.col("copies") - 1).alias("n_links"),
                        F.coalesce("component", "rep").alias("component")))
@@ -200,3 +186,15 @@ def near_copies(documents: DataFrame, id_col: str = "doc_id", text_col: str = "t
 def near_copy_links(documents: DataFrame) -> DataFrame:
     """Near copies at the standard setting: five words and a similarity of 0.8 or more."""
     return near_copies(documents)
+
+
+def without_near_copies(documents: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
+    """The documents without near copies of others: one of each group stays, that with the smallest id.
+
+    Of rows that repeat an id, one stays. Rows with a null id all stay.
+    """
+    found = stored(near_copies(documents, id_col, text_col), "near-copies")
+    rest = documents.join(found.where(~F.col("kept")).select(id_col).distinct(), id_col, "left_anti").select(documents.columns)
+    if found.where(F.col(id_col).isNotNull()).groupBy(id_col).count().where("count > 1").isEmpty():
+        return rest
+    return rest.where(F.col(id_col).isNotNull()).dropDuplicates([id_col]).unionByName(rest.where(F.col(id_col).isNull()))

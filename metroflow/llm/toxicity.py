@@ -156,24 +156,46 @@ def train(documents: DataFrame, labels: DataFrame, id_col: str = "doc_id", text_
     return {"keys": keys, "weights": weights, "offset": offset, "prior": prior}
 
 
+def _scorer(model: dict):
+    """A function that scores a list of texts."""
+    keys, weights, offset = model["keys"], model["weights"], model["offset"]
+    marks = mark_table(keys)
+
+    def scores(texts: list[bytes]) -> np.ndarray:
+        rows, columns = presence(texts, keys, marks)
+        raw = np.bincount(rows, weights=weights[columns], minlength=len(texts)) + offset
+        return 1 / (1 + np.exp(-np.clip(raw, -50, 50)))
+
+    return scores
+
+
 def score(documents: DataFrame, model: dict, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """(id, score) for every document, from its whole text; null and empty texts get the offset's score."""
     shared = documents.sparkSession.sparkContext.broadcast(model)
     kind = documents.schema[id_col].dataType.simpleString()
 
     def run(batches):
-        keys, weights, offset = shared.value["keys"], shared.value["weights"], shared.value["offset"]
-        marks = mark_table(keys)
+        scores = _scorer(shared.value)
         for batch in batches:
-            texts = as_bytes(batch.column(1))
-            rows, columns = presence(texts, keys, marks)
-            raw = np.bincount(rows, weights=weights[columns], minlength=len(texts)) + offset
-            scores = 1 / (1 + np.exp(-np.clip(raw, -50, 50)))
-            yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(scores)], names=[id_col, "score"])
+            yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(scores(as_bytes(batch.column(1))))],
+                                             names=[id_col, "score"])
 
     return documents.select(id_col, text_col).mapInArrow(run, f"`{id_col}` {kind}, score double")
 
 
+def without_toxic(documents: DataFrame, labels: DataFrame, text_col: str = "text", least: float = 0.5) -> DataFrame:
+    """The documents that a model learnt from their own labels scores below `least`, with all their columns."""
+    shared = documents.sparkSession.sparkContext.broadcast(train(documents, labels, text_col=text_col))
+    place = documents.columns.index(text_col)
+
+    def run(batches):
+        scores = _scorer(shared.value)
+        for batch in batches:
+            yield batch.filter(pa.array(scores(as_bytes(batch.column(place))) < least))
+
+    return documents.mapInArrow(run, documents.schema)
+
+
 def toxicity_scores(documents: DataFrame, labels: DataFrame) -> DataFrame:
     """Score every document with a model learnt from the other four fifths' labels.
 
