@@ -17,6 +17,7 @@ from metroflow.llm.text import LOWER, as_bytes, slices
 
 GRAM = 6  # bytes of a feature; white space, digits and signs all read as one blank
 MARK_BITS = 22
+SLICE = 300_000  # bytes of text handled at once; each takes about fifty bytes of memory
 _MULTIPLIER = np.uint64(0x9E3779B97F4A7C15)
 _LETTERS = LOWER.copy()
 _LETTERS[[i for i in range(128) if not chr(i).isalpha()]] = 32
@@ -43,7 +44,7 @@ def presence(texts: list[bytes], vocabulary: np.ndarray, marks: np.ndarray) -> t
     `marks` flags the hash slots that hold a feature, so that only likely keys are looked up.
     """
     rows, columns = [np.empty(0, np.int64)], [np.empty(0, np.int64)]
-    for a, b in slices(texts):
+    for a, b in slices(texts, SLICE):
         keys, begins = gram_keys(texts[a:b])
         at = np.flatnonzero(marks[_slots(keys)])
         place = np.searchsorted(vocabulary, keys[at])
@@ -68,11 +69,12 @@ def choose_features(positive: list[bytes], unlabelled: list[bytes], prior: float
     Unlabelled text holds a `prior` share of toxic texts, which alone explains `prior` times a run's
     share of toxic texts. A run is kept if that explains most of what unlabelled text has of it.
     """
-    seen = []
-    for a, b in slices(positive):
-        keys, begins = gram_keys(positive[a:b])
-        seen += [np.unique(keys[lo:hi]) for lo, hi in zip(begins[:-1], begins[1:])]
-    keys, texts = np.unique(np.concatenate(seen), return_counts=True)
+    keys, texts = np.empty(0, np.uint64), np.empty(0)
+    for a, b in slices(positive, SLICE):
+        found, begins = gram_keys(positive[a:b])
+        new = np.concatenate([np.unique(found[lo:hi]) for lo, hi in zip(begins[:-1], begins[1:])])
+        keys, place = np.unique(np.concatenate([keys, new]), return_inverse=True)
+        texts = np.bincount(place, weights=np.concatenate([texts, np.ones(len(new))]))
     keys, texts = keys[texts >= least_texts], texts[texts >= least_texts]
     if not len(keys):
         return np.zeros(1, np.uint64)
