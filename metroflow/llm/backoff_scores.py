@@ -20,10 +20,25 @@ from pyspark.sql import functions as F
 from metroflow.llm.groups import held_out, stored
 from metroflow.llm.text import as_bytes, mix, slices, word_hashes
 
-CHUNK_WORDS = 250_000
+CHUNK_WORDS = 500_000
 PART_WORDS = 1_000_000  # words of the corpus per part of the counting
 END = np.uint64(0x5BD1E995A1B2C3D5)  # stands for the end of a text, and so for the start of the next
 WORDS, PAIRS = 0, 1
+KEY_BYTES = (2, 8)  # what is sent of a key; each part of the counting has about a million keys of 48 bits
+
+
+def pack(values: np.ndarray, first: int, last: int) -> bytes:
+    """The bytes from `first` to `last` of unsigned little-endian numbers, one plane per byte."""
+    planes = values.view(np.uint8).reshape(len(values), values.itemsize)[:, first:last]
+    return planes.T.tobytes()
+
+
+def unpack(data: bytes, first: int, last: int, kind: type) -> np.ndarray:
+    """What pack() was given, with zeros for the other bytes."""
+    planes = np.frombuffer(data, np.uint8).reshape(last - first, -1)
+    values = np.zeros((planes.shape[1], np.dtype(kind).itemsize), np.uint8)
+    values[:, first:last] = planes.T
+    return values.view(kind).ravel()
 
 
 def _chunks(documents: DataFrame) -> DataFrame:
@@ -37,7 +52,7 @@ def _chunks(documents: DataFrame) -> DataFrame:
             words, index = np.unique(np.concatenate(tokens), return_inverse=True)
             return pa.RecordBatch.from_pylist([{
                 "chunk": number, "ids": ids, "learn": learn, "lengths": np.concatenate(lengths).tolist(),
-                "words": words.tobytes(), "texts": index.astype(np.int32).tobytes()}], schema=schema)
+                "words": words.tobytes(), "texts": pack(index.astype(np.uint32), 0, 3)}], schema=schema)
 
         schema = pa.schema([("chunk", pa.int64()), ("ids", pa.list_(pa.int64())), ("learn", pa.list_(pa.bool_())),
                             ("lengths", pa.list_(pa.int64())), ("words", pa.binary()), ("texts", pa.binary())])
@@ -68,7 +83,7 @@ class Chunk:
         self.ids, self.learn = row["ids"], row["learn"]
         self.lengths = np.array(row["lengths"])
         self.words = np.frombuffer(row["words"], np.uint64)
-        self.texts = np.frombuffer(row["texts"], np.int32).astype(np.int64)
+        self.texts = unpack(row["texts"], 0, 3, np.uint32).astype(np.int64)
         self.end = int(np.searchsorted(self.words, END))
         # The end token of one text stands before the first word of the next.
         before = np.concatenate(([self.end], self.texts[:-1]))
@@ -107,20 +122,20 @@ def _count(chunks: DataFrame, parts: int) -> DataFrame:
                     yield pa.RecordBatch.from_arrays(
                         [pa.array([row["chunk"]] * len(rows)), pa.array([kind] * len(rows), pa.int32()),
                          pa.array([i for i, _, _ in rows], pa.int32()),
-                         pa.array([keys[a:b].tobytes() for _, a, b in rows], pa.binary()),
-                         pa.array([counts[a:b].tobytes() for _, a, b in rows], pa.binary())],
+                         pa.array([pack(keys[a:b], *KEY_BYTES) for _, a, b in rows], pa.binary()),
+                         pa.array([pack(counts[a:b], 0, 4) for _, a, b in rows], pa.binary())],
                         names=["chunk", "kind", "part", "keys", "counts"])
 
     def answer(table):
-        keys = [np.frombuffer(x, np.uint64) for x in table["keys"].to_pylist()]
-        counts = np.concatenate([np.frombuffer(x, np.uint32) for x in table["counts"].to_pylist()])
+        keys = [unpack(x, *KEY_BYTES, np.uint64) for x in table["keys"].to_pylist()]
+        counts = np.concatenate([unpack(x, 0, 4, np.uint32) for x in table["counts"].to_pylist()])
         distinct, place = np.unique(np.concatenate(keys), return_inverse=True)
         totals = np.bincount(place, weights=counts, minlength=len(distinct))
         found = np.split(totals[place].astype(np.uint32), np.cumsum([len(k) for k in keys])[:-1])
         first = [1] + [0] * (len(keys) - 1)
         return pa.table({
             "chunk": table["chunk"], "kind": table["kind"], "part": table["part"],
-            "counts": pa.array([x.tobytes() for x in found], pa.binary()),
+            "counts": pa.array([pack(x, 0, 4) for x in found], pa.binary()),
             "known": pa.array([x * int((totals > 0).sum()) for x in first]),
             "total": pa.array([x * int(totals.sum()) for x in first])})
 
@@ -166,7 +181,7 @@ def backoff_scores(documents: DataFrame, strength: float = 20.0) -> DataFrame:
     """
     held = held_out(F.col("doc_id"), 5, 1)
     chunks = stored(_chunks(documents.select(F.col("doc_id").cast("long"), "text", ~held)), "chunks")
-    size = chunks.agg(F.sum(F.length("texts") / 4)).first()[0] or 0
+    size = chunks.agg(F.sum(F.length("texts") / 3)).first()[0] or 0
     counts = stored(_count(chunks, max(1, int(size // PART_WORDS))), "counts")
     stats = counts.where(F.col("kind") == WORDS).agg(F.sum("known"), F.sum("total")).first()
     known, total = stats[0] or 0, stats[1] or 0
@@ -176,7 +191,7 @@ def backoff_scores(documents: DataFrame, strength: float = 20.0) -> DataFrame:
         found = []
         rows = sorted(right.select(["kind", "part", "counts"]).to_pylist(), key=lambda r: (r["kind"], r["part"]))
         for kind in (WORDS, PAIRS):
-            values = np.concatenate([np.frombuffer(r["counts"], np.uint32) for r in rows if r["kind"] == kind])
+            values = np.concatenate([unpack(r["counts"], 0, 4, np.uint32) for r in rows if r["kind"] == kind])
             in_order = np.empty(len(values))
             in_order[np.argsort(chunk.keys(kind))] = values
             found.append(in_order)
