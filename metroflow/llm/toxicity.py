@@ -153,8 +153,12 @@ def train(documents: DataFrame, labels: DataFrame, id_col: str = "doc_id", text_
     prior = min(0.5, max(0.001, counts.toxic / counts.n))
     keys = choose_features(positive, unlabelled, prior, features)
     marks = mark_table(keys)
-    weights, offset = fit_nonnegative_pu(presence(positive, keys, marks), presence(unlabelled, keys, marks),
-                                         len(positive), len(unlabelled), len(keys), prior)
+    found, elsewhere = presence(positive, keys, marks), presence(unlabelled, keys, marks)
+    # Labels may favour toxic texts. Unlabelled text has no larger toxic share than its share of texts with
+    # a feature explains. A prior a little too small only makes the model more careful.
+    marked_share = len(np.unique(found[0])) / len(positive) or 1.0
+    prior = max(0.001, 0.9 * min(prior, len(np.unique(elsewhere[0])) / len(unlabelled) / marked_share))
+    weights, offset = fit_nonnegative_pu(found, elsewhere, len(positive), len(unlabelled), len(keys), prior)
     return {"keys": keys, "weights": weights, "offset": offset, "prior": prior}
 
 
