@@ -143,7 +143,7 @@ def run_daily_etl(snapshots: DataFrame, holidays: DataFrame, out_path: str,
     write_by_date(bad, quarantine_path, "landing_date")
     facts = daily_facts(chosen, holidays)
     write_by_date(facts, out_path)
-    stored = facts.sparkSession.read.parquet(out_path)
+    stored = facts.sparkSession.read.schema(facts.schema).parquet(out_path)
     if dates is not None:
         wanted = [d if isinstance(d, _dt.date) else _dt.date.fromisoformat(str(d)) for d in dates]
         stored = stored.filter(F.col("date").isin(wanted))

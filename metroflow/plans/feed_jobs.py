@@ -7,9 +7,12 @@ import datetime as _dt
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from metroflow.common import read_table
+from metroflow.common import fresh_dir, read_table
 from metroflow.operators import etl
-from metroflow.sources.feed import feed_records
+from metroflow.sources.feed import feed_records, land_envelopes, landed_envelopes, normalize_responses, raw_arrivals
+
+# Names under which the arrival tables are registered.
+RAW_TABLE, PROCESSED_TABLE = "subway_raw", "subway_processed"
 
 # Default report parameters.
 TOP_DELAY_AS_OF = _dt.date(2024, 5, 27)
@@ -24,8 +27,41 @@ def fact_table(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def daily_segment_etl(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Snapshots to the hourly segment fact table (date, segment, line, direction, hour)."""
-    return fact_table(spark, data_dir).select(*etl.FACT_COLUMNS)
+    """Store the hourly segment fact table by date, set unparseable bodies aside, and return what is stored."""
+    folder = fresh_dir(spark, "daily-etl")
+    return etl.run_daily_etl(read_table(spark, data_dir, "feed_snapshots"), read_table(spark, data_dir, "holidays"),
+                             f"{folder}/facts", f"{folder}/quarantine")
+
+
+def normalize_feed(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Cut upstream responses to the collector's envelope, land them by day, and return what has landed."""
+    folder = fresh_dir(spark, "landing")
+    land_envelopes(normalize_responses(read_table(spark, data_dir, "feed_responses")), folder)
+    return landed_envelopes(spark, folder)
+
+
+def catalog_tables(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Register the raw and processed arrival tables under their names and count what each date holds."""
+    records = feed_records(read_table(spark, data_dir, "feed_snapshots"))
+    number = lambda c: F.when(F.col(c).rlike("^-?[0-9]+$"), F.col(c).try_cast("int"))
+    day = F.col("landing_date")
+    raw = raw_arrivals(records).filter(day.isNotNull()).select(
+        "collection_time", F.col("statn_nm").alias("station"), F.col("arvl_msg3").alias("prev_station"),
+        number("subway_id").alias("line_id"), F.col("updn_line").alias("direction"),
+        number("barvl_dt").alias("arrival_time"), number("arvl_cd").alias("arrival_code"),
+        F.year(day).alias("year"), F.month(day).alias("month"), F.dayofmonth(day).alias("day"))
+    processed = etl.hourly_delay_stats(records).select(
+        "station", "prev_station", number("line_id").alias("line_id"), "direction", "hour", "avg_duration",
+        F.col("stddev_duration").alias("std_duration"), "sample_count", "delay", "date")
+    for name, table, parts in ((RAW_TABLE, raw, ["year", "month", "day"]), (PROCESSED_TABLE, processed, ["date"])):
+        table.write.mode("overwrite").partitionBy(*parts).option("path", fresh_dir(spark, name)).saveAsTable(name)
+
+    def held(name, date):
+        return spark.table(name).groupBy(date.alias("partition_date")).agg(
+            F.count(F.lit(1)).alias("row_count"), F.count_distinct("station").alias("stations")).select(
+            F.lit(name).alias("table_name"), "partition_date", "row_count", "stations")
+
+    return held(RAW_TABLE, F.make_date("year", "month", "day")).unionByName(held(PROCESSED_TABLE, F.col("date")))
 
 
 def hourly_delay_stats(spark: SparkSession, data_dir: str) -> DataFrame:

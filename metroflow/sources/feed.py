@@ -6,7 +6,7 @@ numbers or as strings both arrive unchanged and are converted later with explici
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -99,3 +99,36 @@ def raw_arrivals(records: DataFrame) -> DataFrame:
         "landing_date",
         *[F.col(f).alias(c) for f, c in zip(RECORD_FIELDS, RECORD_COLUMNS)],
     )
+
+
+def normalize_responses(responses: DataFrame, source: str = "arrival_api") -> DataFrame:
+    """Upstream responses (response_id, received_at, body) as the collector's envelopes.
+
+    An envelope has collection_time, source, record_count and data: each arrival item cut to the 12 record
+    fields, missing ones null. A response without an arrival list gives an envelope without records. Bodies
+    that do not parse are left out.
+    """
+    schema = T.StructType([T.StructField("realtimeArrivalList", T.ArrayType(RECORD_SCHEMA)),
+                           T.StructField(CORRUPT, T.StringType())])
+    parsed = responses.withColumn("_body", F.from_json("body", schema, {"columnNameOfCorruptRecord": CORRUPT}))
+    data = F.coalesce("_body.realtimeArrivalList", F.array().cast(T.ArrayType(RECORD_SCHEMA)))
+    time = F.date_format("received_at", "yyyy-MM-dd'T'HH:mm:ss")
+    return parsed.filter(F.col("_body").isNotNull() & F.col(f"_body.{CORRUPT}").isNull()).select(
+        "response_id", "received_at", time.alias("collection_time"), F.lit(source).alias("source"),
+        F.size(data).alias("record_count"), data.alias("data"))
+
+
+def land_envelopes(envelopes: DataFrame, path: str) -> None:
+    """Append envelopes as JSON lines below zero-padded `year=/month=/day=` folders of their receipt."""
+    body = F.to_json(F.struct("collection_time", "source", "record_count", "data"), {"ignoreNullFields": "false"})
+    parts = [F.date_format("received_at", f).alias(c) for c, f in (("year", "yyyy"), ("month", "MM"), ("day", "dd"))]
+    envelopes.select(body.alias("value"), *parts).write.mode("append").partitionBy("year", "month", "day").text(path)
+
+
+def landed_envelopes(spark: SparkSession, path: str) -> DataFrame:
+    """Landed envelopes with their landing_date; none if nothing has landed."""
+    lines = spark.read.schema("value string, year int, month int, day int").text(path)
+    body = F.from_json("value", T.StructType(BODY_SCHEMA.fields[:-1])).alias("body")
+    return lines.select(F.make_date("year", "month", "day").alias("landing_date"), body).select(
+        "landing_date", "body.collection_time", "body.source",
+        F.col("body.record_count").cast("int").alias("record_count"), "body.data")

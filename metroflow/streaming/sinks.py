@@ -7,6 +7,7 @@ highest batch id.
 
 from __future__ import annotations
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -20,10 +21,15 @@ def versioned_writer(path: str):
 
 
 def latest_versions(spark: SparkSession, path: str, keys: list[str], schema: T.StructType) -> DataFrame:
-    """Current state: for every key, the row from the most recent batch that updated it."""
+    """Current state: for every key, the row from the most recent batch that updated it.
+
+    Before the first batch there is no folder, and so no rows. Any other failure to read is raised.
+    """
     try:
         stored = spark.read.parquet(path)
-    except Exception:
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
         return spark.createDataFrame([], schema)
     stored = stored.select(*[F.col(f.name).cast(f.dataType) for f in schema.fields], "batch")
     values = [c for c in schema.fieldNames() if c not in keys and c != "batch"]
