@@ -78,8 +78,10 @@ def choose_features(positive: list[bytes], unlabelled: list[bytes], prior: float
     keys, texts = keys[texts >= least_texts], texts[texts >= least_texts]
     if not len(keys):
         return np.zeros(1, np.uint64)
-    _, columns = presence(unlabelled, keys, mark_table(keys))
-    elsewhere = (np.bincount(columns, minlength=len(keys)) + 0.5) / (len(unlabelled) + 1)
+    marks, elsewhere = mark_table(keys), np.full(len(keys), 0.5)
+    for a, b in slices(unlabelled, SLICE):
+        elsewhere += np.bincount(presence(unlabelled[a:b], keys, marks)[1], minlength=len(keys))
+    elsewhere /= len(unlabelled) + 1
     ratio = np.log(texts / len(positive) / elsewhere)
     proof = 2 * texts * ratio  # close to a log-likelihood ratio: chance alone seldom reaches 20
     sure = np.flatnonzero((ratio > np.log(0.6 / prior)) & (proof > 20))
