@@ -102,7 +102,8 @@ def next_departure(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def shortest_paths(spark: SparkSession, data_dir: str) -> DataFrame:
-    return routing.shortest_paths(_t(spark, data_dir, "trip_requests"), station_edges(spark, data_dir))
+    return routing.shortest_paths(_t(spark, data_dir, "trip_requests"), station_edges(spark, data_dir),
+                                  _t(spark, data_dir, "network_stations"))
 
 
 def line_aware_routes(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -63,15 +63,16 @@ def test_shortest_paths_match_brute_force(spark):
             rows.append((line, seq, st, "0:00" if seq == 0 else f"{rng.randint(1, 3)}:{rng.randint(0, 59):02d}"))
     net = network(spark, rows)
     edges_df = graph.station_edges(net)
+    served = {row[2] for row in rows}
     adj = {}
     for e in edges_df.collect():
         adj.setdefault(e.src, {})[e.dst] = e.seconds
     pairs = [(i, a, b) for i, (a, b) in enumerate((a, b) for a in names[:6] for b in names[:6])]
     pairs.append((999, "S0", "nowhere "))  # an unknown name (trailing space)
     req = spark.createDataFrame([(i, a, b, NOON, None, None, "live") for i, a, b in pairs], REQ)
-    got = {r.request_id: r for r in routing.shortest_paths(req, edges_df).collect()}
+    got = {r.request_id: r for r in routing.shortest_paths(req, edges_df, net).collect()}
     for i, a, b in pairs:
-        dist = dijkstra(adj, a).get(b) if a in adj else None
+        dist = dijkstra(adj, a).get(b) if a in served else None
         r = got[i]
         if dist is None:
             assert not r.reachable and r.path == [] and r.cost is None
@@ -99,3 +100,16 @@ def test_line_aware_routes_and_legs(spark):
     assert [r.is_transfer for r in legs] == [False, True, False, False]
     assert sum(r.seconds or 0 for r in legs) == routes[1].total_seconds
     assert all(r.station_count == 4 for r in legs)
+
+
+def test_station_without_edges_reaches_itself(spark):
+    net = network(spark, [(1, 0, "A", "0:00"), (1, 1, "B", "2:00"), (9, 0, "Alone", "0:00")])
+    nodes, edges = graph.route_nodes(net), graph.route_edges(net, no_overrides(spark))
+    req = spark.createDataFrame([(1, "Alone", "Alone", NOON, None, None, None), (2, "Alone", "B", NOON, None, None, None),
+                                 (3, None, "B", NOON, None, None, None), (4, "A", "B", NOON, None, None, None)], REQ)
+    lines = {r.request_id: r for r in routing.line_aware_routes(req, nodes, edges).collect()}
+    assert lines[1].path == ["Alone_9호선"] and lines[1].total_seconds == 0
+    assert [lines[i].reachable for i in (2, 3, 4)] == [False, False, True]
+    stations = {r.request_id: r for r in routing.shortest_paths(req, graph.station_edges(net), net).collect()}
+    assert stations[1].path == ["Alone"] and stations[1].cost == 0 and stations[1].hops == 0
+    assert not stations[2].reachable and stations[4].path == ["A", "B"]
