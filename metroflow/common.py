@@ -38,6 +38,16 @@ def fresh_dir(spark: SparkSession, purpose: str) -> str:
     return f"{work_root(spark)}/metroflow/{purpose}/{uuid.uuid4().hex}"
 
 
+def stored(df: DataFrame, path: str, *partitions: str) -> DataFrame:
+    """Write `df` as Parquet to the new folder `path` and return what is stored, with the columns in their order.
+
+    Rows are dealt to files by the partition columns; large partitions are split over several files.
+    """
+    dealt = df.hint("rebalance", *partitions) if partitions else df
+    dealt.write.partitionBy(*partitions).parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path).select(*df.columns)
+
+
 def broadcast_if_small(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
     """Hint a broadcast only after counting the rows; larger inputs keep a shuffled join."""
     return F.broadcast(df) if df.count() <= max_rows else df

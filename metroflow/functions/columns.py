@@ -73,10 +73,6 @@ def weekday_monday0(date_col: Column) -> Column:
     return F.weekday(date_col)
 
 
-def hour_in(hour: Column, hours) -> Column:
-    return hour.isin(list(hours))
-
-
 def is_morning_rush(hour: Column) -> Column:
     return hour.between(7, 9)
 

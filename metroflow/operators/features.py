@@ -7,7 +7,6 @@ that one exchange and only add sorts.
 
 from __future__ import annotations
 
-import math
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -202,7 +201,3 @@ def expanding_folds(n: int, folds: int = 5):
         start = n - (folds + 1 - i) * block + 1
         out.append((i, start - 1, start, start + block - 1))
     return out
-
-
-def hold_out_count(n: int, share: float = 0.2) -> int:
-    return math.ceil(share * n)

@@ -7,7 +7,7 @@ import datetime as _dt
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from metroflow.common import fresh_dir, read_table
+from metroflow.common import fresh_dir, read_table, stored
 from metroflow.operators import etl
 from metroflow.sources.feed import feed_records, land_envelopes, landed_envelopes, normalize_responses, raw_arrivals
 
@@ -69,9 +69,12 @@ def hourly_delay_stats(spark: SparkSession, data_dir: str) -> DataFrame:
     return etl.hourly_delay_stats(feed_records(read_table(spark, data_dir, "feed_snapshots")))
 
 
-def quality_report(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Six quality rules checked against the fact table."""
-    return etl.quality_report(fact_table(spark, data_dir))
+def quality_report(spark: SparkSession, data_dir: str, out_path: str | None = None) -> DataFrame:
+    """Six quality rules checked against the fact table; those that failed are stored under `alerts`."""
+    path = out_path or fresh_dir(spark, "quality")
+    report = stored(etl.quality_report(fact_table(spark, data_dir)), f"{path}/report")
+    etl.failed_rules(report).write.json(f"{path}/alerts")
+    return report
 
 
 def busiest_station_direction(facts: DataFrame) -> DataFrame:

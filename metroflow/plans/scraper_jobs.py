@@ -5,9 +5,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from metroflow.common import read_table
+from metroflow.common import fresh_dir, read_table, stored
 from metroflow.operators import features as feat
 from metroflow.operators import scraper
+from metroflow.sources.files import export_segment_csv
 
 
 def null_profile(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -28,11 +29,16 @@ def sample_rows(spark: SparkSession, data_dir: str, n: int = 100_000, seed: int
 def segment_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per-date hourly mean durations of every network segment."""
     return scraper.scraper_segment_matrix(read_table(spark, data_dir, "arrival_log"),
-                                          read_table(spark, data_dir, "network_stations"))
+                                          read_table(spark, data_dir, "network_stations")).select(
+        *scraper.MATRIX_KEY, *scraper.HOUR_COLUMNS)
 
 
-def scraper_segment_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
-    return segment_matrix(spark, data_dir).select(*scraper.MATRIX_KEY, *scraper.HOUR_COLUMNS)
+def scraper_segment_matrix(spark: SparkSession, data_dir: str, out_path: str | None = None) -> DataFrame:
+    """Store the duration matrix, export one CSV folder per segment under `csv`, and return what is stored."""
+    path = out_path or fresh_dir(spark, "segment-matrix")
+    matrix = stored(segment_matrix(spark, data_dir), f"{path}/matrix")
+    export_segment_csv(matrix, f"{path}/csv")
+    return matrix
 
 
 def repair_outliers(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -43,22 +49,27 @@ def repair_outliers(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def backfill_by_shift(spark: SparkSession, data_dir: str) -> DataFrame:
     """The duration matrix lengthened by copying May days to earlier same-weekday dates."""
-    return scraper.backfill_by_shift(scraper_segment_matrix(spark, data_dir))
+    return scraper.backfill_by_shift(segment_matrix(spark, data_dir))
 
 
-def feature_table(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The hourly delay feature table from the arrival log."""
+def feature_rows(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The hourly delay features from the arrival log."""
     return feat.feature_table(segment_matrix(spark, data_dir), read_table(spark, data_dir, "holidays"))
 
 
+def feature_table(spark: SparkSession, data_dir: str, out_path: str | None = None) -> DataFrame:
+    """Store the hourly delay features by date and return what is stored."""
+    return stored(feature_rows(spark, data_dir), out_path or fresh_dir(spark, "features"), "date")
+
+
 def dataset_summary(spark: SparkSession, data_dir: str) -> DataFrame:
-    return feat.dataset_summary(feature_table(spark, data_dir))
+    return feat.dataset_summary(feature_rows(spark, data_dir))
 
 
 def delay_by_hour(spark: SparkSession, data_dir: str, station: str | None = None,
                   prev_station: str | None = None) -> DataFrame:
     """Mean delay per hour for one station pair; by default the pair with the most rows."""
-    features = feature_table(spark, data_dir)
+    features = feature_rows(spark, data_dir)
     if station is not None and prev_station is not None:
         return feat.delay_by_hour(features, station, prev_station)
     pick = (
@@ -72,7 +83,7 @@ def delay_by_hour(spark: SparkSession, data_dir: str, station: str | None = None
 
 
 def historical_means(spark: SparkSession, data_dir: str) -> DataFrame:
-    return feat.historical_means(feature_table(spark, data_dir))
+    return feat.historical_means(feature_rows(spark, data_dir))
 
 
 def chronological_split(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -86,5 +97,5 @@ def station_catalog(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def impute_by_schedule(spark: SparkSession, data_dir: str) -> DataFrame:
     """The duration matrix with empty hours filled by the segment's scheduled run time."""
-    return scraper.impute_by_schedule(scraper_segment_matrix(spark, data_dir),
+    return scraper.impute_by_schedule(segment_matrix(spark, data_dir),
                                       read_table(spark, data_dir, "network_stations"))

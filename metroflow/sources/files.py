@@ -13,13 +13,14 @@ SEGMENT_FILE_NAME = r"^group_\('(.*)', '(.*)'\)\.csv$"
 
 
 def export_segment_csv(matrix: DataFrame, path: str) -> None:
-    """Write the matrix as CSV with a header, one folder per (station, prev_station), no BOM."""
+    """Write the matrix as CSV with a header and no BOM, one folder per line, direction and station pair."""
+    segment = ["line", "direction", "station", "prev_station"]
     (
-        matrix.write.mode("overwrite")
+        matrix.hint("rebalance", *segment).write
         .option("header", True)
         .option("ignoreLeadingWhiteSpace", False)
         .option("ignoreTrailingWhiteSpace", False)
-        .partitionBy("station", "prev_station")
+        .partitionBy(*segment)
         .csv(path)
     )
 
