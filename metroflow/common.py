@@ -8,8 +8,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.storagelevel import StorageLevel
 
-# Dimension tables above this many rows are joined with a shuffle instead of a broadcast.
-BROADCAST_MAX_ROWS = 500_000
+# Dimension tables above this many bytes (as JSON text) are joined with a shuffle instead of a broadcast.
+BROADCAST_MAX_BYTES = 64 << 20
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -48,9 +48,10 @@ def stored(df: DataFrame, path: str, *partitions: str) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path).select(*df.columns)
 
 
-def broadcast_if_small(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
-    """Hint a broadcast only after counting the rows; larger inputs keep a shuffled join."""
-    return F.broadcast(df) if df.count() <= max_rows else df
+def broadcast_if_small(df: DataFrame, max_bytes: int = BROADCAST_MAX_BYTES) -> DataFrame:
+    """Hint a broadcast only after measuring the rows; larger inputs keep a shuffled join."""
+    size = df.select(F.sum(F.octet_length(F.to_json(F.struct("*"))))).first()[0] or 0
+    return F.broadcast(df) if size <= max_bytes else df
 
 
 def cut_lineage(df: DataFrame) -> DataFrame:

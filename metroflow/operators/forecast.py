@@ -80,34 +80,29 @@ def sarima(y_train: np.ndarray, horizon: int, m: int = PERIOD) -> np.ndarray:
 
     The doubly differenced series is regressed on its lags 1, m, m+1 and on innovations from a long
     autoregression at the same lags; forecasts set future innovations to zero and undifference.
-    Falls back to the seasonal naive forecast when the series is too short to fit.
+    A series too short to tell these terms apart gets the smaller model (1,1,0)(0,1,0)_m.
     """
     y = np.asarray(y_train, dtype=float)
     n = len(y)
-    naive = np.array([y[n - m + ((h - 1) % m)] for h in range(1, horizon + 1)])
     w = y[m + 1:] - y[m:-1] - y[1:-m] + y[:-m - 1]
-    lags = [1, m, m + 1]
-    p = min(2 * m, len(w) // 4)
-    if len(w) < 4 * (m + 2) or p < m + 2:
-        return naive
-    xa = np.column_stack([w[p - i:len(w) - i] for i in range(1, p + 1)])
-    a, *_ = np.linalg.lstsq(xa, w[p:], rcond=None)
     e = np.zeros_like(w)
-    e[p:] = w[p:] - xa @ a
+    lags, p = [1, m, m + 1], min(2 * m, len(w) // 4)
     start = p + m + 1
-    if len(w) - start < 12:
-        return naive
-    x = np.column_stack([w[start - L:len(w) - L] for L in lags] + [e[start - L:len(w) - L] for L in lags])
+    if p >= m + 2 and len(w) - start >= 12:
+        xa = np.column_stack([w[p - i:len(w) - i] for i in range(1, p + 1)])
+        a, *_ = np.linalg.lstsq(xa, w[p:], rcond=None)
+        e[p:] = w[p:] - xa @ a
+    else:
+        lags, start = [1], 1
+    x = np.column_stack([v[start - L:len(w) - L] for v in (w, e) for L in lags])
     coef, *_ = np.linalg.lstsq(x, w[start:], rcond=None)
     w_ext, e_ext, y_ext = list(w), list(e), list(y)
     for _ in range(horizon):
-        feats = [w_ext[-L] for L in lags] + [e_ext[-L] for L in lags]
-        w_next = float(np.dot(coef, feats))
+        w_next = float(np.dot(coef, [v[-L] for v in (w_ext, e_ext) for L in lags]))
         w_ext.append(w_next)
         e_ext.append(0.0)
         y_ext.append(w_next + y_ext[-1] + y_ext[-m] - y_ext[-m - 1])
-    out = np.array(y_ext[n:])
-    return out if np.all(np.isfinite(out)) else naive
+    return np.array(y_ext[n:])
 
 
 def ship_by_value() -> None:

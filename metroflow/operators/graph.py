@@ -9,6 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from metroflow.common import broadcast_if_small
 from metroflow.functions.columns import node_id
 from metroflow.operators.scraper import line_sequences
 
@@ -51,7 +52,7 @@ def transfer_edges(network: DataFrame, overrides: DataFrame,
     a, b = lines.alias("a"), lines.alias("b")
     pairs = a.join(b, (F.col("a.station") == F.col("b.station")) & (F.col("a.line") != F.col("b.line")))
     walk = overrides.groupBy("station").agg(F.min("seconds").alias("walk"))
-    joined = pairs.join(F.broadcast(walk), F.col("a.station") == walk["station"], "left")
+    joined = pairs.join(broadcast_if_small(walk), F.col("a.station") == walk["station"], "left")
     return joined.select(
         node_id(F.col("a.station"), F.col("a.line")).alias("src"),
         node_id(F.col("b.station"), F.col("b.line")).alias("dst"),

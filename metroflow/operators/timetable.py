@@ -151,7 +151,7 @@ def next_departure(requests: DataFrame, timetables: DataFrame, holidays: DataFra
                    frequency: int = FALLBACK_FREQUENCY_MINUTES) -> DataFrame:
     """Next scheduled train from each request's origin per line and direction, with the wait.
 
-    The timetable side is a per-key sorted array, broadcast after a row count; the next departure
+    The timetable side is a per-key sorted array, broadcast after a check of its size; the next departure
     is found with array functions, so requests are neither shuffled nor multiplied by departures.
     """
     stations = broadcast_if_small(timetables.select(

@@ -36,6 +36,22 @@ def test_sarima_forecast_is_finite_and_sized():
     assert np.mean(np.abs(pred - (150 + 10 * np.sin(2 * np.pi * np.arange(20 * m, 22 * m) / m)))) < 5
 
 
+def test_short_series_get_the_smaller_seasonal_model():
+    m = 19
+    season = np.sin(np.arange(m))
+    steps = [1.0]
+    for _ in range(3 * m - 1):
+        steps.append(0.5 * steps[-1])  # differences over a season that halve each hour
+    y = np.empty(3 * m)
+    y[:m] = season
+    for t in range(m, 3 * m):
+        y[t] = y[t - m] + (y[t - 1] - y[t - m - 1] if t > m else 0) + steps[t - m]
+    expected = list(y[:2 * m + 2])
+    for t in range(2 * m + 2, 3 * m):
+        expected.append(expected[-1] + expected[t - m] - expected[t - m - 1] + steps[t - m])
+    assert np.allclose(fc.sarima(y[:2 * m + 2], m - 2, m), expected[2 * m + 2:])
+
+
 def test_backtest_covers_every_long_segment(spark, small_dir):
     from metroflow.plans import feed_jobs
     facts = feed_jobs.fact_table(spark, small_dir)
