@@ -1,10 +1,11 @@
 """Near copies among embeddings, found with a robust-pruned flat graph.
 
-Vectors are dealt to overlapping shards, each to its two nearest clusters. Every shard links its vectors to
-diverse near neighbours (robust pruning), and the shards' neighbour lists are united. A greedy search then
-walks from each shard's medoid towards every vector and widens from there over all neighbours in range.
-A sample of each shard is audited against a full comparison; a shard that missed a link is compared in
-full. Vectors connected that way are compared exactly within their groups.
+Vectors are dealt to overlapping shards: each to its nearest cluster and to those that may hold a vector in
+range of it, so that the two ends of every link share a shard. Every shard links its vectors to diverse near
+neighbours (robust pruning), and the shards' neighbour lists are united. A greedy search then walks from each
+shard's medoid towards every vector and widens from there over all neighbours in range. Its links are audited
+against a full comparison of the shard, which stands in where the search missed one. Vectors connected that
+way are compared exactly within their groups.
 """
 
 from __future__ import annotations
@@ -21,7 +22,6 @@ SHARD_ROWS = 500
 MOST_CLUSTERS = 1000
 SAMPLE_ROWS = 20_000  # vectors that the clusters are fitted on
 DEGREE, NEAREST, ALPHA = 16, 64, 1.2
-AUDITED = 50  # vectors of a shard whose links are checked against a full comparison
 
 
 def cluster_centres(rows: np.ndarray, count: int, steps: int = 10) -> np.ndarray:
@@ -36,6 +36,41 @@ def cluster_centres(rows: np.ndarray, count: int, steps: int = 10) -> np.ndarray
     return centres
 
 
+def clusters_in_range(rows: np.ndarray, centres: np.ndarray, least: float) -> np.ndarray:
+    """Which clusters each unit row goes to, such that any two rows within `least` cosine share one.
+
+    A row goes to its nearest cluster. It may have a partner in another one only if it lies within the angle of
+    `least` from the plane halfway between the two centres. One of the two partners then visits the other's
+    cluster; which one does depends on the pair of clusters, so that every cluster gets its share of visitors.
+    """
+    shares = rows @ centres.T
+    home, places = np.argmax(shares, axis=1), np.arange(len(centres))
+    apart = np.sqrt(np.maximum(0, 2 - 2 * centres @ centres.T))
+    reach = np.sqrt(1 - min(1, least)**2) if least > 0 else np.inf
+    lead = shares[np.arange(len(rows)), home][:, None] - shares
+    visits = (home[:, None] > places) == ((home[:, None] + places) % 2 == 0)
+    goes = visits & (lead <= reach * np.maximum(apart, 1e-7)[home] + 1e-7)
+    goes[np.arange(len(rows)), home] = True
+    return goes
+
+
+def shard_pieces(dealt: DataFrame, rows: int) -> DataFrame:
+    """(piece, node) for the members (shard, node, guest) of shards: residents meet each other and every guest.
+
+    Guests of one shard need not meet there. A piece has at most about 2 x `rows` members.
+    """
+    guest = F.col("guest")
+    sizes = dealt.groupBy("shard").agg(*(F.ceil(F.count_if(who) / rows).cast("int").alias(name)
+                                         for who, name in ((~guest, "homes"), (guest, "guests"))))
+    own, other = (F.when(guest, F.col(a)).otherwise(F.col(b)) for a, b in (("guests", "homes"), ("homes", "guests")))
+    met = (dealt.join(sizes.where("homes > 0 AND guests > 0"), "shard")
+           .withColumn("own", F.pmod(F.xxhash64("node"), own).cast("int"))
+           .withColumn("other", F.explode(F.sequence(F.lit(0), other - 1))))
+    home, visit = (F.when(guest, F.col(a)).otherwise(F.col(b)) for a, b in (("other", "own"), ("own", "other")))
+    return in_block_pairs(dealt.where(~guest), "shard", "node", rows).select("piece", "node").unionByName(
+        met.select(F.xxhash64("shard", home, visit, F.lit("guests")).alias("piece"), "node"))
+
+
 def robust_prune(cosines: np.ndarray) -> np.ndarray:
     """Up to DEGREE neighbours of each row (-1: none): near ones, none much closer to a chosen one than to the row."""
     size = len(cosines)
@@ -112,16 +147,16 @@ def near_vectors(vectors: DataFrame, id_col: str = "vec_id", vector_col: str = "
     def deal(batches):
         for batch in batches:
             if batch.num_rows:
-                shares = unit(matrix(batch.column("vector"))) @ centres.T
-                nearest = np.argsort(-shares, axis=1, kind="stable")[:, :2]
-                copies = np.repeat(np.arange(batch.num_rows), nearest.shape[1])
+                own = unit(matrix(batch.column("vector")))
+                copies, cluster = np.nonzero(clusters_in_range(own, centres, least))
+                guest = cluster != np.argmax(own @ centres.T, axis=1)[copies]
                 yield pa.RecordBatch.from_arrays(
                     [batch.column("node").take(pa.array(copies)), batch.column("label").take(pa.array(copies)),
-                     pa.array(nearest.ravel().astype(np.int64))], names=["node", "label", "cluster"])
+                     pa.array(cluster), pa.array(guest)], names=["node", "label", "cluster", "guest"])
 
-    dealt = rows.mapInArrow(deal, "node long, label long, cluster long").select(
-        "node", F.xxhash64("label", "cluster").alias("shard"))
-    pieces = stored(in_block_pairs(dealt, "shard", "node", 2 * SHARD_ROWS).select("piece", "node").join(
+    dealt = stored(rows.mapInArrow(deal, "node long, label long, cluster long, guest boolean").select(
+        "node", F.xxhash64("label", "cluster").alias("shard"), "guest"), "visits")
+    pieces = stored(shard_pieces(dealt, 2 * SHARD_ROWS).join(
         rows.select("node", "vector"), "node"), "shards")
 
     def link(table):
@@ -147,14 +182,16 @@ def near_vectors(vectors: DataFrame, id_col: str = "vec_id", vector_col: str = "
             order = np.argsort(own_ids)
             known = [np.array(x or [], np.int64) for x in lists.slice(lo, hi - lo).to_pylist()]
             neighbours = np.full((hi - lo, max(map(len, known))), -1)
+            most = 0
             for i, x in enumerate(known):  # neighbours in other shards are searched there
                 place = np.minimum(np.searchsorted(own_ids, x, sorter=order), hi - lo - 1)
                 inside = order[place][own_ids[order[place]] == x]
                 neighbours[i, :len(inside)] = inside
-            found = search_in_range(own, neighbours, least)
-            audited = np.linspace(0, hi - lo - 1, min(AUDITED, hi - lo)).astype(int)
-            if ((own[audited] @ own.T >= least) & ~found[audited]).any():
-                found = own @ own.T >= least
+                most = max(most, len(inside))
+            found = search_in_range(own, neighbours[:, :most], least)
+            true = own @ own.T >= least
+            if (true & ~found).any():
+                found = true
             root = roots(found, own_ids)
             linked = root != own_ids
             yield pa.RecordBatch.from_arrays([pa.array(root[linked]), pa.array(own_ids[linked])], names=["a", "b"])

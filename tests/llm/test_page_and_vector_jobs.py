@@ -55,6 +55,19 @@ def test_vector_links_equal_brute_force(spark):
     assert vector_graph.near_vectors(table.where("false")).count() == 0
 
 
+def test_links_across_many_clusters_are_found(spark, monkeypatch):
+    monkeypatch.setattr(vector_graph, "SHARD_ROWS", 200)
+    draw = np.random.default_rng(0)
+    first, turn = draw.normal(size=(2, 2000, 16))
+    first /= np.linalg.norm(first, axis=1, keepdims=True)
+    turn -= (turn * first).sum(axis=1, keepdims=True) * first
+    turn /= np.linalg.norm(turn, axis=1, keepdims=True)
+    second = 0.981 * first + np.sqrt(1 - 0.981**2) * turn
+    table = spark.createDataFrame([(i, v.tolist(), 1) for i, v in enumerate(np.vstack([first, second]))], VECTORS)
+    found = {r.vec_id: (r.n_links, r.component_id) for r in vector_graph.near_vectors(table).collect()}
+    assert found == {i: (1, i % 2000) for i in range(4000)}
+
+
 def test_search_finds_most_true_neighbours(spark):
     rows, _, table = vectors(spark)
     found = defaultdict(list)
