@@ -2,9 +2,10 @@
 
 A chosen-path join gathers candidates. Each document is a row of min-hash values. A bucket that holds too
 many documents is split by values sampled for that bucket, so that alike documents stay together in at
-least one part; small buckets are compared outright. Independent runs repeat this until a link is missed
-hardly ever. Documents connected by candidates are then compared exactly, shingle by shingle, within
-their groups, so the counted links are true ones and no pairs are written out.
+least one part; small buckets are compared outright. Independent runs repeat this until they connect nearly
+all links of a sample of documents, which is compared with every document. Documents connected by candidates
+are then compared exactly, shingle by shingle, within their groups, so the counted links are true ones and no
+pairs are written out.
 """
 
 from __future__ import annotations
@@ -19,6 +20,8 @@ from metroflow.llm.groups import (
 from metroflow.llm.text import as_bytes, mix, shingle_sets
 
 POSITIONS = 64  # min-hash values of a document
+AUDITED = 1000  # documents whose links are looked for among all documents
+RECALL = 0.999  # share of those links that the runs must connect
 _random = np.random.default_rng(5)
 _FACTORS = _random.integers(1, 2**63, POSITIONS, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
 _SEEDS = mix(np.arange(1, POSITIONS + 1, dtype=np.uint64))
@@ -55,11 +58,11 @@ def _sketch(documents: DataFrame, words: int) -> DataFrame:
     return documents.mapInArrow(run, "doc long, set_a long, set_b long, hashes binary")
 
 
-def _split(rows: DataFrame, level: int, runs: int, similarity: float) -> DataFrame:
+def _split(rows: DataFrame, level: int, runs: range, similarity: float) -> DataFrame:
     """Move documents (rep, hashes, node) to child buckets (rep, node) by the values sampled for the node.
 
     Each position is sampled with a chance of 1 / (similarity x positions): a document goes to about one
-    child or two, and a pair as similar as asked shares one child on average.
+    child or two, and a pair as similar as asked shares one child on average. Every node samples something.
     """
     chance = np.uint64(int(2**64 / (similarity * POSITIONS)))
 
@@ -69,11 +72,11 @@ def _split(rows: DataFrame, level: int, runs: int, similarity: float) -> DataFra
                 continue
             hashes = np.frombuffer(b"".join(batch.column("hashes").to_pylist()), np.uint32).reshape(-1, POSITIONS)
             reps, nodes = batch.column("rep").to_numpy(), batch.column("node").to_numpy().view(np.uint64)
-            for number in range(runs if level == 0 else 1):
+            for number in runs if level == 0 else [0]:
                 parent = mix(nodes + np.uint64(number * 7919 + 1))
                 drawn = mix(parent[:, None] ^ _SEEDS[None, :]) < chance
-                if level == 0:  # the root of a run always samples something
-                    drawn[:, number % POSITIONS] |= ~drawn.any(axis=1)
+                spare = number if level == 0 else parent.view(np.int64)
+                drawn[np.arange(len(drawn)), spare % POSITIONS] |= ~drawn.any(axis=1)
                 row, position = np.nonzero(drawn)
                 child = mix(parent[row] ^ mix(_SEEDS[position] + hashes[row, position]))
                 yield pa.RecordBatch.from_arrays([pa.array(reps[row]), pa.array(child.view(np.int64))],
@@ -82,7 +85,12 @@ def _split(rows: DataFrame, level: int, runs: int, similarity: float) -> DataFra
     return rows.select("rep", "node", "hashes").mapInArrow(run, "rep long, node long")
 
 
-def _candidates(reps: DataFrame, similarity: float, runs: int, small: int, depth: int) -> DataFrame:
+def _least_alike(similarity: float) -> float:
+    """Equal min-hash values that a pair as similar as asked has at least: four standard deviations below the mean."""
+    return (similarity - 0.2) * POSITIONS
+
+
+def _candidates(reps: DataFrame, similarity: float, runs: range, small: int, depth: int) -> DataFrame:
     """Candidate links (a, b): each member of a bucket with the smallest one that it is connected to there."""
     hashes = reps.select("rep", "hashes")
     rows = hashes.withColumn("node", F.lit(0).cast("long"))
@@ -98,7 +106,7 @@ def _candidates(reps: DataFrame, similarity: float, runs: int, small: int, depth
         if level == depth - 1 or rest.isEmpty():
             break
         rows = rest.join(hashes, "rep")
-    least = (similarity - 0.2) * POSITIONS  # four standard deviations below
+    least = _least_alike(similarity)
 
     def compare(table):
         table = table.combine_chunks()
@@ -146,6 +154,50 @@ def jaccard_links(sets: list[np.ndarray], similarity: float) -> np.ndarray:
     return shared >= similarity * (sizes[:, None] + sizes[None, :] - shared) - 1e-9
 
 
+def _sampled_links(reps: DataFrame, texts: DataFrame, words: int, similarity: float) -> DataFrame:
+    """True links (a, b) of a sample of documents a, looked for among all documents b; at most one for each b."""
+    share = int(1e6 * min(1, AUDITED / max(1, reps.count()))) + 1
+    sample = reps.where(F.pmod(F.xxhash64("rep"), F.lit(1_000_000)) < share).select(F.col("rep").alias("doc"), "hashes")
+    sample = texts.join(F.broadcast(sample), "doc").dropDuplicates(["doc"]).toArrow().combine_chunks()
+    ids, sets = sample["doc"].to_numpy(), shingle_sets(as_bytes(sample["text"]), words)
+    known = np.frombuffer(b"".join(sample["hashes"].to_pylist()), np.uint32).reshape(-1, POSITIONS).T.copy()
+    least, turn = _least_alike(similarity), np.random.default_rng(7)
+
+    def look(batches):
+        for batch in batches:
+            for lo in range(0, batch.num_rows if len(ids) else 0, 500):
+                part = batch.slice(lo, 500)
+                values = np.frombuffer(b"".join(part.column("hashes").to_pylist()), np.uint32).reshape(-1, POSITIONS)
+                alike = np.zeros((len(values), len(ids)), np.uint8)
+                for k in range(POSITIONS):
+                    alike += values[:, k, None] == known[k]
+                reps = part.column("rep").to_numpy()
+                near = (alike >= least) & (reps[:, None] != ids)
+                some = np.flatnonzero(near.any(axis=1))
+                pick = np.argmax(near[some] * turn.random((len(some), len(ids))), axis=1)
+                yield pa.RecordBatch.from_arrays([pa.array(pick), pa.array(reps[some])], names=["place", "doc"])
+
+    def check(batches):
+        for batch in batches:
+            for lo in range(0, batch.num_rows, 500):
+                part = batch.slice(lo, 500)
+                own, places = shingle_sets(as_bytes(part.column("text")), words), part.column("place").to_numpy()
+                true = np.array([jaccard_links([sets[i], x], similarity)[0, 1] for i, x in zip(places, own)], bool)
+                yield pa.RecordBatch.from_arrays([pa.array(ids[places[true]]), part.column("doc").filter(pa.array(true))],
+                                                 names=["a", "b"])
+
+    near = stored(reps.select("rep", "hashes").mapInArrow(look, "place long, doc long"), "sampled")
+    return stored(near.join(texts, "doc").select("place", "doc", "text").mapInArrow(check, "a long, b long"), "sampled")
+
+
+def _recall(links: DataFrame, groups: DataFrame) -> float:
+    """The share of links (a, b) whose ends are in one group; 1 if there are no links."""
+    ends = [groups.select(F.col("node").alias(x), F.col("component").alias(f"group_{x}")) for x in "ab"]
+    found = links.join(ends[0], "a", "left").join(ends[1], "b", "left").agg(
+        F.avg(F.coalesce(F.col("group_a") == F.col("group_b"), F.lit(False)).cast("double"))).first()[0]
+    return 1.0 if found is None else found
+
+
 def near_copies(documents: DataFrame, id_col: str = "doc_id", text_col: str = "text", words: int = 5,
                 similarity: float = 0.8, runs: int = 12, small: int = 1000, depth: int = 6) -> DataFrame:
     """One row per document: id, n_links, component_id, copy_of and kept.
@@ -155,14 +207,21 @@ def near_copies(documents: DataFrame, id_col: str = "doc_id", text_col: str = "t
     the same shingles, and kept marks the one document of each component that stays. Words are split at
     white space and A-Z lower-cased. A text of fewer than five words is one shingle; null, empty and blank
     texts link with nothing, and so do rows with a null id. Rows that repeat an id are copies like others
-    but count once. Ids are whole numbers.
+    but count once. Ids are whole numbers. `runs` are made at a time until the sampled recall reaches RECALL.
     """
     texts = documents.where(F.col(id_col).isNotNull()).select(F.col(id_col).cast("long").alias("doc"),
                                                             F.col(text_col).alias("text"))
     sketches = stored(_sketch(texts, words), "sketches")
     reps = stored(sketches.groupBy("set_a", "set_b").agg(
         F.min("doc").alias("rep"), F.count_distinct("doc").alias("copies"), F.first("hashes").alias("hashes")), "classes")
-    groups = connected_components(_candidates(reps, similarity, runs, small, depth))
+    sampled = _sampled_links(reps, texts, words, similarity)
+    candidates, done = None, 0
+    while True:
+        new = stored(_candidates(reps, similarity, range(done, done + runs), small, depth), "candidates")
+        candidates, done = new if candidates is None else candidates.unionByName(new), done + runs
+        groups = connected_components(candidates)
+        if _recall(sampled, groups) >= RECALL:
+            break
     members = groups.join(reps.select(F.col("rep").alias("node"), "copies"), "node").join(
         texts.withColumnRenamed("doc", "node"), "node").dropDuplicates(["node"])
 

@@ -101,6 +101,21 @@ def test_near_copies_equal_brute_force(spark, texts):
             assert row.component_id == min(reached) and row.kept == (i == min(reached))
 
 
+def test_runs_repeat_until_links_are_found(spark):
+    draw = random.Random(5)
+    first = [[f"w{draw.randint(0, 10**6)}" for _ in range(100)] for _ in range(200)]
+    second = [[*x[:50], "other", *x[51:]] for x in first]
+    docs = documents(spark, [" ".join(x) for x in first + second])
+    rows = shingle_join.near_copies(docs, runs=1, small=4).collect()
+    assert {r.doc_id: (r.n_links, r.component_id) for r in rows} == {i: (1, i % 200) for i in range(400)}
+
+
+def test_full_buckets_keep_every_document(spark):
+    hashes = bytes(4 * shingle_join.POSITIONS)
+    rows = spark.createDataFrame([(i, i * 7919, hashes) for i in range(200)], "rep long, node long, hashes binary")
+    assert shingle_join._split(rows, 1, range(1), 0.8).select("rep").distinct().count() == 200
+
+
 def test_one_of_each_group_stays(spark):
     text = "a b c d e f g h"
     rows = spark.createDataFrame([(1, text), (1, text), (2, text), (None, text), (3, None), (4, "")], "doc_id long, text string")
