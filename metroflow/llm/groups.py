@@ -13,12 +13,23 @@ from metroflow.common import fresh_dir
 
 # Members of a group that are compared in one piece; larger groups are dealt out as pairs of blocks.
 BLOCK_ROWS = 1000
+# Setting by which Spark removes a query's shuffle files as soon as it ends.
+RELEASE_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 
 def stored(df: DataFrame, purpose: str) -> DataFrame:
-    """Write `df` as Parquet to the shared work folder and read it back, which cuts its lineage."""
-    path = fresh_dir(df.sparkSession, purpose)
-    df.write.parquet(path)
+    """Write `df` as Parquet to the shared work folder and read it back, which cuts its lineage.
+
+    The shuffle files that the write needed are released at once, so that a job of many steps never holds
+    those of all of them. Another running write may still need its own, so the setting is put back at the end.
+    """
+    spark, path = df.sparkSession, fresh_dir(df.sparkSession, purpose)
+    before = spark.conf.get(RELEASE_SHUFFLES, "false")
+    spark.conf.set(RELEASE_SHUFFLES, "true")
+    try:
+        df.write.parquet(path)
+    finally:
+        spark.conf.set(RELEASE_SHUFFLES, before)
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 

@@ -8,8 +8,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from metroflow.common import read_table
 from metroflow.llm import (
-    backoff_scores, byte_bpe, hamming_search, language_profiles, line_runs, shingle_join, source_mix, toxicity,
-    vector_graph, warc_chunks)
+    backoff_scores, byte_bpe, hamming_search, language_profiles, lexical_search, line_runs, repeated_passages,
+    sharded_clusters, shingle_join, source_mix, toxicity, vector_graph, warc_chunks)
 
 RANKS_FILE = "byte_bpe_multi_50k.tiktoken"
 
@@ -63,3 +63,19 @@ def shared_line_digests(spark: SparkSession, data_dir: str) -> DataFrame:
 def near_copy_links(spark: SparkSession, data_dir: str) -> DataFrame:
     """Near copies among documents."""
     return shingle_join.near_copy_links(read_table(spark, data_dir, "documents"))
+
+
+def repeated_passage_digests(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What is left of each document without passages that occur before."""
+    return repeated_passages.passage_digests(read_table(spark, data_dir, "documents"))
+
+
+def embedding_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The cluster of each embedding."""
+    return sharded_clusters.cluster_report(read_table(spark, data_dir, "embeddings"))
+
+
+def benchmark_matches(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The documents that match each benchmark item best."""
+    return lexical_search.ranked_documents(
+        read_table(spark, data_dir, "documents"), read_table(spark, data_dir, "benchmark"))

@@ -49,21 +49,21 @@ def slices(texts: list[bytes], most: int = SLICE_BYTES) -> Iterator[tuple[int, i
         yield start, len(texts)
 
 
-def word_hashes(texts: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
+def word_hashes(texts: list[bytes], gap: np.ndarray = SPACE) -> tuple[np.ndarray, np.ndarray]:
     """64-bit hashes of all words (A-Z lower-cased) in order, and where each text's words begin.
 
-    The second array has one more entry than there are texts.
+    `gap` marks the bytes that separate words. The second array has one more entry than there are texts.
     """
     data = np.frombuffer(b"\n".join(texts) + b"\n", np.uint8)
     begins = np.cumsum([0, *(len(t) + 1 for t in texts)])
-    space = SPACE[data]
+    space = gap[data]
     starts = np.flatnonzero(~space & np.concatenate(([True], space[:-1])))
     if not len(starts):
         return np.empty(0, np.uint64), np.zeros(len(texts) + 1, np.int64)
     lengths = np.diff(np.append(starts, len(data)))
     place = np.arange(starts[0], len(data)) - np.repeat(starts, lengths)
     powers = np.cumprod(np.full(int(lengths.max()), _BASE))
-    codes = _BYTE_CODE[LOWER[data[starts[0]:]]] * powers[place]
+    codes = np.where(gap, np.uint64(0), _BYTE_CODE)[LOWER[data[starts[0]:]]] * powers[place]
     return mix(np.add.reduceat(codes, starts - starts[0])), np.searchsorted(starts, begins)
 
 
