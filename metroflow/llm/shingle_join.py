@@ -2,7 +2,9 @@
 
 A chosen-path join gathers candidates. Each document is a row of min-hash values. A bucket that holds too
 many documents is split by values sampled for that bucket, so that alike documents stay together in at
-least one part; small buckets are compared outright. Independent runs repeat this until they connect nearly
+least one part; small buckets are compared outright. A bucket that hardly shrinks when it is split holds one
+large group of near copies: its blocks are compared each with itself and with a few leaders that all of them
+share, which takes time and space in proportion to the group. Independent runs repeat this until they connect nearly
 all links of a sample of documents, which is compared with every document. Documents connected by candidates
 are then compared exactly, shingle by shingle, within their groups, so the counted links are true ones and no
 pairs are written out.
@@ -16,11 +18,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from metroflow.llm.groups import (
-    bounds_of, connected_components, in_block_pairs, linked_rows, links_in_groups, over_pieces, roots, stored)
-from metroflow.llm.text import as_bytes, mix, shingle_sets
+    bounds_of, connected_components, links_in_groups, over_pieces, roots, stored)
+from metroflow.llm.text import as_bytes, mix, release_memory, shingle_sets
 
 POSITIONS = 64  # min-hash values of a document
 AUDITED = 1000  # documents whose links are looked for among all documents
+LEADERS = 32  # documents of a large bucket that all its blocks are compared with, on average
+SHRINKS = 0.6  # a bucket that keeps more than this share of its parent isn't split again
 RECALL = 0.999  # share of those links that the runs must connect
 _random = np.random.default_rng(5)
 _FACTORS = _random.integers(1, 2**63, POSITIONS, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
@@ -41,6 +45,7 @@ def _sketch(documents: DataFrame, words: int) -> DataFrame:
     """(doc, set_a, set_b, hashes) of each document that has words; equal sets have equal set_a and set_b."""
 
     def run(batches):
+        release_memory()
         for batch in batches:
             texts = as_bytes(batch.column(1))
             for lo in range(0, len(texts), 500):
@@ -59,8 +64,9 @@ def _sketch(documents: DataFrame, words: int) -> DataFrame:
 
 
 def _split(rows: DataFrame, level: int, runs: range, similarity: float) -> DataFrame:
-    """Move documents (rep, hashes, node) to child buckets (rep, node) by the values sampled for the node.
+    """Move documents (rep, hashes, node, size) to child buckets (rep, node, above) by the values sampled for the node.
 
+    `above` is the size of the bucket that they come from.
     Each position is sampled with a chance of 1 / (similarity x positions): a document goes to about one
     child or two, and a pair as similar as asked shares one child on average. Every node samples something.
     """
@@ -72,6 +78,7 @@ def _split(rows: DataFrame, level: int, runs: range, similarity: float) -> DataF
                 continue
             hashes = np.frombuffer(b"".join(batch.column("hashes").to_pylist()), np.uint32).reshape(-1, POSITIONS)
             reps, nodes = batch.column("rep").to_numpy(), batch.column("node").to_numpy().view(np.uint64)
+            above = batch.column("size").to_numpy()
             for number in runs if level == 0 else [0]:
                 parent = mix(nodes + np.uint64(number * 7919 + 1))
                 drawn = mix(parent[:, None] ^ _SEEDS[None, :]) < chance
@@ -79,10 +86,19 @@ def _split(rows: DataFrame, level: int, runs: range, similarity: float) -> DataF
                 drawn[np.arange(len(drawn)), spare % POSITIONS] |= ~drawn.any(axis=1)
                 row, position = np.nonzero(drawn)
                 child = mix(parent[row] ^ mix(_SEEDS[position] + hashes[row, position]))
-                yield pa.RecordBatch.from_arrays([pa.array(reps[row]), pa.array(child.view(np.int64))],
-                                                 names=["rep", "node"])
+                yield pa.RecordBatch.from_arrays(
+                    [pa.array(reps[row]), pa.array(child.view(np.int64)), pa.array(above[row])], names=["rep", "node", "above"])
 
-    return rows.select("rep", "node", "hashes").mapInArrow(run, "rep long, node long")
+    return rows.select("rep", "node", "hashes", "size").mapInArrow(run, "rep long, node long, above long")
+
+
+def _led_blocks(leaves: DataFrame, small: int) -> DataFrame:
+    """Deal buckets (node, rep, size) into pieces of about `small` documents; each also gets the bucket's leaders."""
+    blocks = F.ceil(F.col("size") / small)
+    leads = F.pmod(F.xxhash64("rep", "node"), F.col("size")) < LEADERS
+    own = F.array(F.pmod(F.xxhash64("rep"), blocks))
+    block = F.explode(F.when((blocks > 1) & leads, F.sequence(F.lit(0).cast("long"), blocks - 1)).otherwise(own))
+    return leaves.select("node", "rep", block.alias("block")).select(F.xxhash64("node", "block").alias("piece"), "rep")
 
 
 def _least_alike(similarity: float) -> float:
@@ -93,16 +109,16 @@ def _least_alike(similarity: float) -> float:
 def _candidates(reps: DataFrame, similarity: float, runs: range, small: int, depth: int) -> DataFrame:
     """Candidate links (a, b): each member of a bucket with the smallest one that it is connected to there."""
     hashes = reps.select("rep", "hashes")
-    rows = hashes.withColumn("node", F.lit(0).cast("long"))
+    rows = hashes.select("rep", "hashes", F.lit(0).cast("long").alias("node"), F.lit(2**62).alias("size"))
     leaves = None
     for level in range(depth):
         dealt = stored(_split(rows, level, runs, similarity), "buckets")
         sizes = dealt.groupBy("node").agg(F.count(F.lit(1)).alias("size")).where("size > 1")
         dealt = stored(dealt.join(sizes, "node"), "buckets")
-        full = (F.col("size") > small) if level < depth - 1 else F.lit(False)
-        leaf = dealt.where(~full).select("node", "rep")
+        full = (F.col("size") > small) & (F.col("size") < SHRINKS * F.col("above")) & F.lit(level < depth - 1)
+        leaf = dealt.where(~full).select("node", "rep", "size")
         leaves = leaf if leaves is None else leaves.unionByName(leaf)
-        rest = dealt.where(full).select("node", "rep")
+        rest = dealt.where(full).select("node", "rep", "size")
         if level == depth - 1 or rest.isEmpty():
             break
         rows = rest.join(hashes, "rep")
@@ -111,7 +127,7 @@ def _candidates(reps: DataFrame, similarity: float, runs: range, small: int, dep
     def compare(table):
         table = table.combine_chunks()
         values = np.frombuffer(b"".join(table["hashes"].to_pylist()), np.uint32).reshape(-1, POSITIONS)
-        ids, sides = table["rep"].to_numpy(), table["side"].to_numpy()
+        ids = table["rep"].to_numpy()
         low, high = [], []
         for lo, hi in bounds_of(table["piece"].to_numpy()):
             if hi - lo == 2:
@@ -123,13 +139,13 @@ def _candidates(reps: DataFrame, similarity: float, runs: range, small: int, dep
             alike = np.zeros((hi - lo, hi - lo), np.uint8)
             for k in range(POSITIONS):
                 alike += own[:, None, k] == own[None, :, k]
-            root = roots(linked_rows(alike >= least, sides[lo:hi]), ids[lo:hi])
+            root = roots(alike >= least, ids[lo:hi])
             low.append(root[root != ids[lo:hi]])
             high.append(ids[lo:hi][root != ids[lo:hi]])
         if low:
             yield pa.RecordBatch.from_arrays([pa.array(np.concatenate(low)), pa.array(np.concatenate(high))], names=["a", "b"])
 
-    pieces = in_block_pairs(leaves, "node", "rep", small).select("piece", "side", "rep").join(hashes, "rep")
+    pieces = _led_blocks(leaves, small).join(hashes, "rep")
     return over_pieces(pieces, compare, "a long, b long")
 
 

@@ -112,10 +112,33 @@ def test_runs_repeat_until_links_are_found(spark):
 
 def test_full_buckets_keep_every_document(spark):
     hashes = bytes(4 * shingle_join.POSITIONS)
-    rows = spark.createDataFrame([(i, i * 7919, hashes) for i in range(200)], "rep long, node long, hashes binary")
+    rows = spark.createDataFrame([(i, i * 7919, hashes, 200) for i in range(200)], "rep long, node long, hashes binary, size long")
     assert shingle_join._split(rows, 1, range(1), 0.8).select("rep").distinct().count() == 200
 
 
+def test_large_buckets_are_dealt_out_in_proportion_to_their_size(spark):
+    for size in (2_000, 20_000):
+        bucket = spark.range(size).selectExpr("5L AS node", "id AS rep", f"{size}L AS size")
+        pieces = shingle_join._led_blocks(bucket, 500)
+        assert size <= pieces.count() <= 1.2 * size
+        assert pieces.groupBy("piece").count().selectExpr("max(count)").first()[0] < 700
+
+
+def test_one_large_group_of_near_copies(spark):
+    """Made-up pages that differ from their template in two words each."""
+    draw = random.Random(8)
+    base, texts = [f"w{i}" for i in range(200)], []
+    for i in range(300):
+        page = list(base)
+        page[draw.randrange(200)], page[draw.randrange(200)] = f"a{i}", f"b{i}"
+        texts.append(" ".join(page))
+    rows = shingle_join.near_copies(documents(spark, texts), small=40).collect()
+    grams = [{tuple(w[j:j + 5]) for j in range(196)} for w in (t.split() for t in texts)]
+    for r in rows:
+        links = sum(len(grams[r.doc_id] & g) >= 0.8 * len(grams[r.doc_id] | g) for g in grams) - 1
+        assert (r.n_links, r.component_id) == (links, 0)
+
+
 def test_one_of_each_group_stays(spark):
     text = "a b c d e f g h"
     rows = spark.createDataFrame([(1, text), (1, text), (2, text), (None, text), (3, None), (4, "")], "doc_id long, text string")
