@@ -20,10 +20,13 @@ import pyarrow as pa
 import regex
 from pyspark.sql import DataFrame
 
+from metroflow.llm.text import release_memory
+
 # How the rank files split a text into the pieces that are encoded on their own.
 SPLIT_PATTERN = (r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+")
-CACHED_PIECES = 700_000  # encodings that a worker keeps; beyond that it starts anew
+CACHED_PIECES = 200_000  # encodings that a worker keeps, and pairs of tokens; beyond that it starts anew
 CACHED_BYTES = 64  # longer pieces seldom repeat and are not kept
+SLICE_ROWS = 256  # texts that are encoded before their ids are handed on
 
 
 @cache
@@ -153,8 +156,9 @@ class KnownPieces(dict):
         if len(data) <= CACHED_BYTES:
             if len(self) >= CACHED_PIECES:
                 self.clear()
-                self.encoder.valid.clear()
             self[piece] = code
+        if len(self.encoder.valid) > 2 * CACHED_PIECES:
+            self.encoder.valid.clear()
         return code
 
 
@@ -205,9 +209,10 @@ def encode(documents: DataFrame, ranks_path: str, id_col: str = "doc_id", text_c
     kind = documents.schema[id_col].dataType.simpleString()
 
     def run(batches):
+        release_memory()
         known = shared.value  # stays in the worker from task to task
         code, decode = known.__getitem__, known.encoder.token_bytes.__getitem__
-        for batch in batches:
+        for batch in (b.slice(at, SLICE_ROWS) for b in batches for at in range(0, b.num_rows, SLICE_ROWS)):
             ids, tokens, digests, decoded = [], [0], [], []
             for text in batch.column(1).to_pylist():
                 packed = b"".join(map(code, split_pieces(text or "")))
