@@ -156,10 +156,12 @@ def train(documents: DataFrame, labels: DataFrame, id_col: str = "doc_id", text_
     keys = choose_features(positive, unlabelled, prior, features)
     marks = mark_table(keys)
     found, elsewhere = presence(positive, keys, marks), presence(unlabelled, keys, marks)
-    # Labels may favour toxic texts. Unlabelled text has no larger toxic share than its share of texts with
-    # a feature explains. A prior a little too small only makes the model more careful.
-    marked_share = len(np.unique(found[0])) / len(positive) or 1.0
-    prior = max(0.001, 0.9 * min(prior, len(np.unique(elsewhere[0])) / len(unlabelled) / marked_share))
+    # Labels may favour toxic texts. Unlabelled text has no larger toxic share than its share of texts with as
+    # many features as a toxic text has explains; fewer may be there by chance. A prior a little too small only
+    # makes the model more careful.
+    known, other = np.bincount(found[0], minlength=len(positive)), np.bincount(elsewhere[0], minlength=len(unlabelled))
+    enough = max(1.0, np.median(known) / 2)
+    prior = max(0.001, 0.9 * min(prior, (other >= enough).mean() / ((known >= enough).mean() or 1.0)))
     weights, offset = fit_nonnegative_pu(found, elsewhere, len(positive), len(unlabelled), len(keys), prior)
     return {"keys": keys, "weights": weights, "offset": offset, "prior": prior}
 
