@@ -102,7 +102,10 @@ def band_headways(line_headways: DataFrame) -> DataFrame:
 
 
 def resolve_headway(timetables: DataFrame, line_headways: DataFrame, network: DataFrame) -> DataFrame:
-    """Effective headway per station, line, day kind and hour: timetable, then line table, then 300."""
+    """Effective headway per station, line, day kind and hour: timetable, then line table, then 300.
+
+    Weekends follow the Sunday timetable.
+    """
     grid = network.select("station", F.col("line").cast("int").alias("line")).distinct().select(
         "station", "line",
         F.explode(F.array(F.lit("weekday"), F.lit("weekend"))).alias("day_kind"),
@@ -112,7 +115,7 @@ def resolve_headway(timetables: DataFrame, line_headways: DataFrame, network: Da
     hb = headway_by_hour(timetables).filter(F.col("direction") == "up").select(
         F.col("station_id").alias("_hsid"),
         F.when(F.col("day_type") == "weekday", F.lit("weekday"))
-        .when(F.col("day_type") == "saturday", F.lit("weekend")).alias("_kind"),
+        .when(F.col("day_type") == "sunday", F.lit("weekend")).alias("_kind"),
         F.col("hour").alias("_h"), F.col("headway_seconds").alias("_tt_secs"),
     ).filter(F.col("_kind").isNotNull())
     band = routing_band(F.col("hour"), F.col("day_kind") == "weekend")
@@ -190,3 +193,23 @@ def next_departure(requests: DataFrame, timetables: DataFrame, holidays: DataFra
         .cast("long").alias("wait_seconds"),
         "from_timetable",
     )
+
+
+def arrival_estimates(routes: DataFrame, legs: DataFrame, travel: DataFrame, timetables: DataFrame,
+                      holidays: DataFrame) -> DataFrame:
+    """When each requested route departs and arrives.
+
+    routes: request_id, route, requested_at. legs: line and direction of each route's first leg. travel: legs,
+    found_legs and total_seconds of each route. Travellers board the next train of that line and direction at
+    the first station; without a timetable there is no boarding time, and with an unknown leg no arrival.
+    """
+    led = routes.select("request_id", F.get("route", 0).alias("origin"), F.col("requested_at").alias("departure")).join(
+        legs.select("request_id", F.col("line").alias("start_line"), "direction"), "request_id")
+    trains = next_departure(led.where(F.col("start_line").isNotNull()), timetables, holidays).select(
+        "request_id", "direction", "next_departure", "from_timetable")
+    known = travel.select("request_id", F.when(
+        (F.col("legs") > 0) & (F.col("found_legs") == F.col("legs")), F.col("total_seconds")).alias("travel_seconds"))
+    boards = F.when(F.col("next_departure").isNotNull(), F.greatest("departure", "next_departure"))
+    return led.join(trains, ["request_id", "direction"], "left").join(known, "request_id", "left").select(
+        "request_id", F.col("start_line").alias("line"), "direction", boards.alias("boards_at"), "from_timetable", "travel_seconds",
+        F.timestamp_add("SECOND", F.round("travel_seconds").cast("int"), boards).alias("arrives_at"))

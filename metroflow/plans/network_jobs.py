@@ -5,9 +5,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from metroflow.common import fresh_dir, read_table
+from metroflow.common import fresh_dir, read_table, stored
 from metroflow.operators import graph, lookup, routing, timetable
-from metroflow.plans.feed_jobs import fact_table
+from metroflow.plans.feed_jobs import fact_table, hourly_delay_stats
 from metroflow.sources.timetables import timetable_departures as parse_departures
 
 
@@ -101,6 +101,19 @@ def next_departure(spark: SparkSession, data_dir: str) -> DataFrame:
                                     _t(spark, data_dir, "holidays"))
 
 
+def arrival_estimates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """When each requested route departs and arrives, by the timetables and the hourly segment durations."""
+    return timetable.arrival_estimates(
+        _t(spark, data_dir, "route_requests"), route_direction(spark, data_dir), route_eta(spark, data_dir),
+        _t(spark, data_dir, "timetables"), _t(spark, data_dir, "holidays"))
+
+
+def observed_delay_overlay(spark: SparkSession, data_dir: str, out_path: str | None = None) -> DataFrame:
+    """Store the latest observed delay of every ride segment as an overlay that routing can use."""
+    stats = hourly_delay_stats(spark, data_dir)
+    return stored(routing.observed_overlay(stats, route_graph(spark, data_dir)[1]), out_path or fresh_dir(spark, "observed-delays"))
+
+
 def shortest_paths(spark: SparkSession, data_dir: str) -> DataFrame:
     return routing.shortest_paths(_t(spark, data_dir, "trip_requests"), station_edges(spark, data_dir),
                                   _t(spark, data_dir, "network_stations"))

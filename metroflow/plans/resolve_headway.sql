@@ -23,6 +23,6 @@ SELECT grid.station, grid.line, grid.day_kind, grid.hour,
 FROM grid
 LEFT JOIN tt ON tt.station = grid.station AND tt.line = grid.line
 LEFT JOIN hb ON hb.station_id = tt.station_id AND hb.direction = 'up' AND hb.hour = grid.hour
-  AND hb.day_type = CASE WHEN grid.day_kind = 'weekday' THEN 'weekday' ELSE 'saturday' END
+  AND hb.day_type = CASE WHEN grid.day_kind = 'weekday' THEN 'weekday' ELSE 'sunday' END
 LEFT JOIN lh ON lh.line = grid.line AND lh.band = CASE WHEN grid.day_kind = 'weekend' THEN 'weekend'
   WHEN grid.hour IN (7, 8, 18, 19) THEN 'rush_hour' WHEN grid.hour >= 22 OR grid.hour < 5 THEN 'late_night' ELSE 'normal' END

@@ -2,9 +2,10 @@ import datetime as dt
 import heapq
 import random
 
+import pytest
 from pyspark.sql import functions as F
 
-from metroflow.operators import graph, routing
+from metroflow.operators import graph, route_search, routing
 
 NET = "line int, seq int, station string, run_time string"
 REQ = ("request_id bigint, origin string, destination string, departure timestamp_ntz, start_line int, "
@@ -113,3 +114,46 @@ def test_station_without_edges_reaches_itself(spark):
     stations = {r.request_id: r for r in routing.shortest_paths(req, graph.station_edges(net), net).collect()}
     assert stations[1].path == ["Alone"] and stations[1].cost == 0 and stations[1].hops == 0
     assert not stations[2].reachable and stations[4].path == ["A", "B"]
+
+
+def saturday_trip(spark):
+    """A made-up trip A to D on a Saturday at 8, changing at B from line 1 (80 s late) to line 2."""
+    net = network(spark, [(1, 0, "A", "0:00"), (1, 1, "B", "2:00"), (2, 0, "B", "0:00"), (2, 1, "D", "1:00")])
+    edges = graph.route_edges(net, no_overrides(spark))
+    delays = spark.createDataFrame([("s", "A", "B", 1, 80.0, NOON)],
+                                   "scenario string, from_station string, to_station string, line int, delay double, "
+                                   "reported_at timestamp_ntz")
+    bands = spark.createDataFrame([(2, "weekend", 40), (2, "rush_hour", 1000)], "line int, band string, seconds int")
+    requests = spark.createDataFrame([(1, "A", "D", dt.datetime(2024, 5, 4, 8), None, None, "s")], REQ)
+    headways = spark.createDataFrame(
+        [("B", line, kind, 8, seconds) for line, kind, seconds in [(1, "weekend", 60), (2, "weekday", 60), (2, "weekend", 600)]],
+        "station string, line int, day_kind string, hour int, headway_seconds int")
+    return requests, (graph.route_nodes(net), edges, routing.delay_overlay(delays), bands), net, headways
+
+
+def test_saturday_recommendation(spark):
+    requests, inputs, net, headways = saturday_trip(spark)
+    r = routing.recommend_routes(requests, *inputs, net, headways).first()
+    # 120 + 80 s ride, 180 s walk, half of a 40 s headway, 60 s ride
+    assert (r.total_time, r.base_time, r.total_delay, r.transfer_count, r.transfer_risk) == (460, 360, 100, 1, 0.5)
+    assert r.stops == ["A", "B", "D"] and r.level == "MEDIUM" and r.alternatives == []
+    assert r.factors == ["transfer_risk_possible", "long_headway:B_2호선"]
+    assert [tuple(t) for t in r.transfer_headways] == [(2, "B", 2, 600)]
+
+
+def test_search_that_does_not_settle_fails(spark, monkeypatch):
+    requests, inputs, _, _ = saturday_trip(spark)
+    monkeypatch.setattr(route_search, "MAX_ROUNDS", 1)
+    with pytest.raises(RuntimeError, match="not settled"):
+        routing.delay_aware_routes(requests, *inputs)
+
+
+def test_observed_overlay_takes_the_latest_hour(spark):
+    _, (_, edges, _, _), _, _ = saturday_trip(spark)
+    day = dt.date(2024, 5, 4)
+    stats = spark.createDataFrame(
+        [(day, 7, "B", "A", "1001", "up", 90.0), (day, 8, "B", "A", "1001", "up", 5.0), (day, 8, "B", "A", "1001", "down", 12.5),
+         (day, 9, "D", "B", "1002", "up", -4.0), (day, 9, "D", "A", "1002", "up", 50.0), (day, 9, "B", "A", "1002", "up", 50.0)],
+        "date date, hour int, station string, prev_station string, line_id string, direction string, delay double")
+    found = {tuple(r) for r in routing.observed_overlay(stats, edges).collect()}
+    assert found == {("observed", "A", "B", 1, 12.5, dt.datetime(2024, 5, 4, 8)), ("observed", "B", "D", 2, 0.0, dt.datetime(2024, 5, 4, 9))}
