@@ -12,22 +12,22 @@ from metroflow.plans import feed_jobs, network_jobs, oracles, scraper_jobs, stre
 from metroflow.sources import feed
 from metroflow.sources.feed import SNAPSHOT_SCHEMA, feed_records, quarantine
 
-# Two records made up for this test: invented stations on a line 2, ten past ten.
-RECORDS = [
-    {"subwayId": 1002, "statnNm": "가람", "statnId": "1002000901", "updnLine": "내선", "trainLineNm": "나루행 - 다솜방면",
-     "barvlDt": 120, "btrainNo": "2901", "bstatnNm": "나루", "arvlMsg2": "다솜 진입", "arvlMsg3": "다솜",
-     "arvlCd": 0, "recptnDt": "2024-05-01 10:10:00"},
-    {"subwayId": 1002, "statnNm": "라온", "statnId": "1002000917", "updnLine": "외선", "trainLineNm": "마루행 - 바다방면",
-     "barvlDt": 90, "btrainNo": "2777", "bstatnNm": "마루", "arvlMsg2": "전역 출발", "arvlMsg3": "바다",
-     "arvlCd": 3, "recptnDt": "2024-05-01 10:10:00"},
-]
+DAY = dt.date(2024, 4, 9)  # a Tuesday
+
+
+def arrival(station="소라", before="하늘", seconds=65, **more):
+    """One feed record, made up for the tests: a line 7 train that comes to `station` from the stop `before`."""
+    number = sum(map(ord, station)) % 900
+    return {"subwayId": 1007, "statnNm": station, "statnId": f"10070{number:05d}", "updnLine": "하행",
+            "trainLineNm": f"종착행 - {station}방면", "barvlDt": seconds, "btrainNo": str(7000 + number), "bstatnNm": "종착",
+            "arvlMsg2": f"{before} 출발", "arvlMsg3": before, "arvlCd": 5, "recptnDt": f"{DAY} 17:42:10"} | more
 
 
 def snapshot(i, key_date, records, raw=None):
     body = raw if raw is not None else json.dumps(
-        {"collection_time": "2024-05-01 10:30:05", "source": "test", "record_count": len(records), "data": records})
+        {"collection_time": f"{DAY} 17:43:00", "source": "test", "record_count": len(records), "data": records})
     key = f"raw/year={key_date:%Y}/month={key_date:%m}/day={key_date:%d}/{i}.json"
-    return (i, key, dt.datetime(2024, 5, 1, 10, 31), body)
+    return (i, key, dt.datetime(2024, 4, 9, 17, 44), body)
 
 
 def holidays(spark):
@@ -35,45 +35,44 @@ def holidays(spark):
                                  "holiday_date date, name string, etl_calendar boolean, feature_calendar boolean")
 
 
-def test_two_records_give_two_groups(spark):
-    snaps = spark.createDataFrame([snapshot(1, dt.date(2024, 5, 1), RECORDS)], SNAPSHOT_SCHEMA)
-    rows = sorted(etl.daily_facts(snaps, holidays(spark)).collect(), key=lambda r: r.station)
-    assert len(rows) == 2
-    assert {r.avg_duration for r in rows} == {120.0, 90.0}
-    for r in rows:
-        assert r.hour == 10 and r.sample_count == 1 and r.dayofweek == 2 and r.line_id == "1002"
-        assert not (r.is_weekend or r.is_holiday or r.is_morning_rush or r.is_evening_rush)
+def test_records_are_summed_by_segment_and_hour(spark):
+    records = [arrival(seconds=s) for s in (40, 65, 75)] + [
+        arrival(seconds=200, recptnDt=f"{DAY} 18:00:00"), arrival("하늘", "소라", 50, updnLine="상행")]
+    snaps = spark.createDataFrame([snapshot(1, DAY, records)], SNAPSHOT_SCHEMA)
+    found = {(r.station, r.hour): r for r in etl.daily_facts(snaps, holidays(spark)).collect()}
+    assert {k: (r.avg_duration, r.sample_count) for k, r in found.items()} == {
+        ("소라", 17): (60.0, 3), ("소라", 18): (200.0, 1), ("하늘", 17): (50.0, 1)}
+    assert {k: r.is_evening_rush for k, r in found.items()} == {("소라", 17): False, ("소라", 18): True, ("하늘", 17): False}
+    assert {(r.line_id, r.dayofweek, r.is_weekend, r.is_holiday, r.is_morning_rush) for r in found.values()} == {
+        ("1007", 1, False, False, False)}
 
 
 def test_dirty_durations_and_drops(spark):
-    base = dict(RECORDS[0])
-    recs = [dict(base, barvlDt=120), dict(base, barvlDt="90"), dict(base, barvlDt="n/a"),
-            dict(base, recptnDt="2024-05-01 04:59:00"), dict(base, recptnDt=""), dict(base, statnNm=""),
-            dict(base, arvlMsg3=" "), dict(base, arvlMsg3="종점")]
-    snaps = spark.createDataFrame([snapshot(1, dt.date(2024, 5, 1), recs)], SNAPSHOT_SCHEMA)
+    records = [arrival(seconds=s) for s in (30, "45", "n/a")] + [
+        arrival(recptnDt=f"{DAY} 04:10:00"), arrival(recptnDt=""), arrival(station=""), arrival(before=" "), arrival(before="종점")]
+    snaps = spark.createDataFrame([snapshot(1, DAY, records)], SNAPSHOT_SCHEMA)
     rows = etl.daily_facts(snaps, holidays(spark)).collect()
-    assert len(rows) == 1
-    r = rows[0]
-    assert (r.avg_duration, r.min_duration, r.max_duration, r.sample_count) == (70.0, 0, 120, 3)
+    assert [(r.avg_duration, r.min_duration, r.max_duration, r.sample_count) for r in rows] == [(25.0, 0, 45, 3)]
 
 
 def test_bad_bodies_are_quarantined(spark):
     snaps = spark.createDataFrame([
-        snapshot(1, dt.date(2024, 5, 1), RECORDS),
-        snapshot(2, dt.date(2024, 5, 1), [], raw='{"data": [{"statnNm": "x"'),  # truncated on purpose
-        snapshot(3, dt.date(2024, 5, 1), [], raw='{"error": "upstream"}'),
+        snapshot(1, DAY, [arrival(), arrival("하늘"), arrival("바위")]),
+        snapshot(2, DAY, [], raw='{"data": [{"statnNm": "x"'),  # truncated on purpose
+        snapshot(3, DAY, [], raw='{"error": "upstream"}'),
     ], SNAPSHOT_SCHEMA)
     assert [r.snapshot_id for r in quarantine(snaps).collect()] == [2]
-    assert feed_records(snaps).count() == 2
+    assert feed_records(snaps).count() == 3
 
 
 def test_daily_write_replaces_only_processed_dates(spark, scratch):
-    d1, d2 = dt.date(2024, 5, 1), dt.date(2024, 5, 2)
-    snaps = spark.createDataFrame([snapshot(1, d1, RECORDS), snapshot(2, d2, RECORDS[:1])], SNAPSHOT_SCHEMA)
+    d1, d2 = DAY, DAY + dt.timedelta(days=1)
+    both = [arrival(), arrival("하늘")]
+    snaps = spark.createDataFrame([snapshot(1, d1, both), snapshot(2, d2, both[:1])], SNAPSHOT_SCHEMA)
     out, bad = os.path.join(scratch, "facts"), os.path.join(scratch, "bad")
     etl.run_daily_etl(snaps, holidays(spark), out, bad)
     first = sorted(tuple(r) for r in spark.read.parquet(out).collect())
-    changed = spark.createDataFrame([snapshot(3, d2, RECORDS)], SNAPSHOT_SCHEMA)
+    changed = spark.createDataFrame([snapshot(3, d2, both)], SNAPSHOT_SCHEMA)
     etl.run_daily_etl(changed, holidays(spark), out, bad, dates=[d2])
     etl.run_daily_etl(changed, holidays(spark), out, bad, dates=[d2])
     stored = spark.read.parquet(out)
@@ -126,12 +125,12 @@ def test_job_matches_sql_statement(spark, small_dir, name):
 
 
 def test_first_run_without_records_stores_nothing(spark, scratch):
-    snaps = spark.createDataFrame([snapshot(1, dt.date(2024, 5, 1), [])], SNAPSHOT_SCHEMA)
+    snaps = spark.createDataFrame([snapshot(1, DAY, [])], SNAPSHOT_SCHEMA)
     assert etl.run_daily_etl(snaps, holidays(spark), f"{scratch}/facts", f"{scratch}/bad", ["2024-05-01"]).count() == 0
 
 
 def test_responses_land_as_envelopes(spark, scratch):
-    items = [dict(RECORDS[0], ordkey="01000"), {"statnNm": "라온"}]  # made up, like RECORDS
+    items = [arrival(ordkey="01000"), {"statnNm": "바위"}]
     bodies = [json.dumps({"realtimeArrivalList": items}), json.dumps({"realtimeArrivalList": []}),
               json.dumps({"errorMessage": {"status": 500}}), '{"realtimeArrivalList": [{"stat']
     responses = spark.createDataFrame([(i, dt.datetime(2024, 3, 4, 5, 6, i), b) for i, b in enumerate(bodies)],
@@ -141,8 +140,8 @@ def test_responses_land_as_envelopes(spark, scratch):
     found = feed.landed_envelopes(spark, f"{scratch}/raw").orderBy("collection_time").collect()
     assert [r.record_count for r in found] == [2, 0, 0] and found[0].landing_date == dt.date(2024, 3, 4)
     full, short = found[0].data
-    assert full.asDict() == {k: str(v) for k, v in RECORDS[0].items()}
-    assert short.statnNm == "라온" and short.barvlDt is None
+    assert full.asDict() == {k: str(v) for k, v in arrival().items()}
+    assert short.statnNm == "바위" and short.barvlDt is None
 
 
 def test_catalog_counts_registered_tables(spark, small_dir):
