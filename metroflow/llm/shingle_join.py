@@ -17,6 +17,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from metroflow.common import broadcast_if_small
 from metroflow.llm.groups import (
     bounds_of, connected_components, links_in_groups, over_pieces, roots, stored)
 from metroflow.llm.text import as_bytes, mix, release_memory, shingle_sets
@@ -269,7 +270,8 @@ def without_near_copies(documents: DataFrame, id_col: str = "doc_id", text_col:
     Of rows that repeat an id, one stays. Rows with a null id all stay.
     """
     found = stored(near_copies(documents, id_col, text_col), "near-copies")
-    rest = documents.join(found.where(~F.col("kept")).select(id_col).distinct(), id_col, "left_anti").select(documents.columns)
+    dropped = broadcast_if_small(found.where(~F.col("kept")).select(id_col).distinct())  # spares the texts a shuffle
+    rest = documents.join(dropped, id_col, "left_anti").select(documents.columns)
     if found.where(F.col(id_col).isNotNull()).groupBy(id_col).count().where("count > 1").isEmpty():
         return rest
     return rest.where(F.col(id_col).isNotNull()).dropDuplicates([id_col]).unionByName(rest.where(F.col(id_col).isNull()))
