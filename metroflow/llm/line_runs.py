@@ -66,16 +66,17 @@ class LineRuns:
 
 
 def drop_shared_lines(documents: DataFrame, id_col: str = "doc_id", text_col: str = "text", min_docs: int = 10,
-                      batches: int = 4, keep_first: bool = False) -> DataFrame:
+                      batches: int = 4, keep_first: bool = False, counts: bool = True) -> DataFrame:
     """Drop every line whose key is found in at least `min_docs` documents; the rest stays, joined by \\n.
 
-    All columns come back, plus n_lines and n_dropped (columns of those names are replaced). White space
+    All columns come back, plus, with `counts`, n_lines and n_dropped (columns of those names are replaced). White space
     is no key, so blank lines stay. Null text counts as one empty line and comes back empty. Repeated
     rows count as documents of their own. With `keep_first`, the document with the smallest id keeps
     its copy of a shared line, so that no passage is lost altogether. Documents come in `batches` dealt
     by a hash of the id; together they hold every document.
     """
-    documents = documents.drop("n_lines", "n_dropped")
+    added = ["n_lines", "n_dropped"] if counts else []
+    documents = documents.drop(*added)
     kind = documents.schema[id_col].dataType
 
     def keys(rows):
@@ -98,7 +99,7 @@ def drop_shared_lines(documents: DataFrame, id_col: str = "doc_id", text_col: st
         first = shared.groupBy("line").agg(F.min("doc").alias("first"))
         shared = shared.join(first, "line").where(~F.col("doc").eqNullSafe(F.col("first")))
     shared = shared.groupBy("doc").agg(F.collect_set("line").alias("_shared"))
-    joined = documents.join(shared, documents[id_col].eqNullSafe(shared["doc"]), "left").drop("doc")
+    joined = documents.join(shared, documents[id_col].eqNullSafe(shared["doc"]), "left").drop(shared["doc"])
     names = documents.columns
     place = names.index(text_col)
 
@@ -117,11 +118,12 @@ def drop_shared_lines(documents: DataFrame, id_col: str = "doc_id", text_col: st
                 dropped.append(len(lines) - len(kept))
             columns = batch.columns[:-1]
             columns[place] = pa.array(texts, pa.binary()).cast(pa.string())
-            yield pa.RecordBatch.from_arrays([*columns, pa.array(totals, pa.int64()), pa.array(dropped, pa.int64())],
-                                             names=[*names, "n_lines", "n_dropped"])
+            if counts:
+                columns += [pa.array(totals, pa.int64()), pa.array(dropped, pa.int64())]
+            yield pa.RecordBatch.from_arrays(columns, names=[*names, *added])
 
     schema = T.StructType([*(T.StructField(f.name, f.dataType) for f in documents.schema),
-                           T.StructField("n_lines", T.LongType()), T.StructField("n_dropped", T.LongType())])
+                           *(T.StructField(name, T.LongType()) for name in added)])
     return joined.mapInArrow(rebuild, schema)
 
 
