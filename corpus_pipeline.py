@@ -22,7 +22,7 @@ def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 def drop_shared_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """All documents; a line that ten or more share stays only in the first."""
-    return line_runs.drop_shared_lines(docs, keep_first=True).select(docs.columns)
+    return line_runs.drop_shared_lines(docs, keep_first=True, counts=False)
 
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
