@@ -6,6 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from metroflow.operators import graph, route_search, routing
+from metroflow.plans import model_jobs
 
 NET = "line int, seq int, station string, run_time string"
 REQ = ("request_id bigint, origin string, destination string, departure timestamp_ntz, start_line int, "
@@ -157,3 +158,15 @@ def test_observed_overlay_takes_the_latest_hour(spark):
         "date date, hour int, station string, prev_station string, line_id string, direction string, delay double")
     found = {tuple(r) for r in routing.observed_overlay(stats, edges).collect()}
     assert found == {("observed", "A", "B", 1, 12.5, dt.datetime(2024, 5, 4, 8)), ("observed", "B", "D", 2, 0.0, dt.datetime(2024, 5, 4, 9))}
+
+
+def test_trips_take_the_models_delays_for_their_hour(spark):
+    _, (nodes, edges, _, bands), _, _ = saturday_trip(spark)
+    predicted = spark.createDataFrame(
+        [("A", "B", 1, 8, False, 30.0), ("A", "B", 1, 8, True, 70.0), ("A", "B", 1, 9, True, 5.0)],
+        "from_station string, to_station string, line int, hour int, is_weekend boolean, predicted_delay double")
+    overlay = routing.delay_overlay(model_jobs.delay_overlay_rows(predicted, F.localtimestamp()))
+    trips = [dt.datetime(2024, 5, 3, 8), dt.datetime(2024, 5, 4, 8, 59), dt.datetime(2024, 5, 5, 9), dt.datetime(2024, 5, 5, 3)]
+    requests = spark.createDataFrame([(i, "A", "B", t, None, None, "ignored") for i, t in enumerate(trips)], REQ)
+    routes = routing.delay_aware_routes(model_jobs.with_model_scenarios(requests), nodes, edges, overlay, bands)
+    assert {r.request_id: (r.base_time, r.total_delay) for r in routes.collect()} == {0: (120, 30), 1: (120, 70), 2: (120, 5), 3: (120, 0)}
