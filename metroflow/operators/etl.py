@@ -44,7 +44,8 @@ def segment_arrivals(records: DataFrame) -> DataFrame:
         digits_or(F.col("barvlDt"), 0).alias("duration"),
         hour_after_first_space(F.col("recptnDt")).alias("hour"),
         parse_wall_time(F.col("recptnDt")).alias("record_time"),
-        parse_wall_time(F.col("collection_time")).alias("collected_at"),
+        # The collector writes a blank between date and time, landed envelopes a T.
+        parse_wall_time(F.regexp_replace("collection_time", r"^([0-9-]{10})T", "$1 ")).alias("collected_at"),
     )
 
 

@@ -47,6 +47,12 @@ def test_records_are_summed_by_segment_and_hour(spark):
         ("1007", 1, False, False, False)}
 
 
+def test_collection_times_with_blank_or_t(spark):
+    body = lambda time: json.dumps({"collection_time": time, "source": "test", "record_count": 1, "data": [arrival()]})
+    snaps = spark.createDataFrame([snapshot(i, DAY, [], raw=body(f"{DAY}{gap}17:43:00")) for i, gap in enumerate(" T")], SNAPSHOT_SCHEMA)
+    assert [(r.hour, r.sample_count) for r in etl.hourly_delay_stats(feed_records(snaps)).collect()] == [(17, 2)]
+
+
 def test_dirty_durations_and_drops(spark):
     records = [arrival(seconds=s) for s in (30, "45", "n/a")] + [
         arrival(recptnDt=f"{DAY} 04:10:00"), arrival(recptnDt=""), arrival(station=""), arrival(before=" "), arrival(before="종점")]
