@@ -113,7 +113,7 @@ def node_id(station: Column, line: Column) -> Column:
 
 def node_station(node: Column) -> Column:
     """Station part of a node id (text before the last underscore)."""
-    return F.regexp_extract(node, r"^(.*)_[^_]*$", 1)
+    return F.regexp_extract(node, r"(?s)^(.*)_[^_]*$", 1)
 
 
 def node_line(node: Column) -> Column:

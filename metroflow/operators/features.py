@@ -19,7 +19,7 @@ from metroflow.functions.columns import (
     rush_intensity,
     weekday_monday0,
 )
-from metroflow.operators.etl import with_holiday_flag
+from metroflow.operators.etl import SEGMENT_KEY, with_holiday_flag
 from metroflow.operators.scraper import HOUR_COLUMNS
 
 SEGMENT = ["station", "prev_station", "line", "direction"]
@@ -119,6 +119,26 @@ def feature_table(matrix: DataFrame, holidays: DataFrame) -> DataFrame:
     return out.select(*FEATURE_COLUMNS)
 
 
+def past_only_features(facts: DataFrame) -> DataFrame:
+    """Features of hourly facts that see earlier hours of the same segment only, never the row's own duration.
+
+    Later facts therefore change nothing in a row, as when a delay is forecast. Values without an earlier row
+    to stand on are null.
+    """
+    def earlier(*same, rows=Window.unboundedPreceding):
+        return Window.partitionBy(*SEGMENT_KEY, *same).orderBy("date", "hour").rowsBetween(rows, -1)
+
+    in_order = Window.partitionBy(*SEGMENT_KEY).orderBy("date", "hour")
+    mean = lambda window: F.avg("duration").over(window)
+    known = facts.withColumnRenamed("avg_duration", "duration").repartition(*SEGMENT_KEY)
+    return known.select(
+        "date", "hour", *SEGMENT_KEY, "duration", "dayofweek", "is_weekend", "is_holiday", "is_morning_rush", "is_evening_rush",
+        *[F.lag("duration", k).over(in_order).alias(f"duration_lag_{k}") for k in (1, 2, 3)],
+        mean(earlier(rows=-3)).alias("duration_rolling_mean_3"), mean(earlier("hour", "dayofweek")).alias("avg_duration"),
+        mean(earlier("hour")).alias("hist_avg_by_hour"), mean(earlier("dayofweek")).alias("hist_avg_by_dow"),
+    ).withColumn("delay", F.col("duration") - F.col("avg_duration"))
+
+
 def dataset_summary(features: DataFrame) -> DataFrame:
     """One row of size, coverage, date range and delay/duration statistics."""
     return features.agg(

@@ -7,6 +7,7 @@ recursions and small least-squares fits are sequential per series. Accuracy is a
 
 from __future__ import annotations
 
+import datetime as dt
 import math
 
 import numpy as np
@@ -75,34 +76,72 @@ def harmonic(y_train: np.ndarray, horizon: int, m: int = PERIOD, k: int = 3) ->
     return harmonic_design(np.arange(n, n + horizon), m, k) @ coef
 
 
+def sarima_innovations(w: np.ndarray, terms: np.ndarray, m: int) -> np.ndarray:
+    """What (1 - ar B)(1 - AR B^m) w = (1 + ma B)(1 + MA B^m) e leaves as e, with nothing before the first point."""
+    ar, season_ar, ma, season_ma = terms
+    e = w.astype(float)
+    e[1:] -= ar * w[:-1]
+    e[m:] -= season_ar * e[:-m].copy()
+    for lo in range(m, len(e), m):
+        e[lo:lo + m] -= season_ma * e[lo - m:lo][:len(e) - lo]
+    return np.convolve(e, (-ma) ** np.arange(len(e)))[:len(e)]
+
+
+def sarima_terms(w: np.ndarray, m: int, steps: int = 40) -> np.ndarray:
+    """The four coefficients (ar, seasonal ar, ma, seasonal ma) with the least squared innovations.
+
+    Damped Gauss-Newton steps; coefficients stay within (-0.98, 0.98), so that forecasts neither explode nor
+    depend on the far past.
+    """
+    bound = lambda free: 0.98 * np.tanh(free)
+    left = lambda free: sarima_innovations(w, bound(free), m)
+    free, damping = np.array([0.1, 0.1, -0.3, -0.5]), 1e-3
+    e = left(free)
+    for _ in range(steps):
+        slope = np.column_stack([(left(free + shift) - e) / 1e-5 for shift in 1e-5 * np.eye(4)])
+        square = slope.T @ slope
+        step = np.linalg.solve(square + damping * np.diag(np.diag(square) + 1e-9) + 1e-12 * np.eye(4), -slope.T @ e)
+        tried = left(free + np.clip(step, -1, 1))
+        gain = e @ e - tried @ tried
+        if gain > 0:
+            free, damping = free + np.clip(step, -1, 1), damping / 5
+            if gain <= 1e-9 * (e @ e):
+                break
+            e = tried
+        else:
+            damping *= 10
+            if damping > 1e8:
+                break
+    return bound(free)
+
+
 def sarima(y_train: np.ndarray, horizon: int, m: int = PERIOD) -> np.ndarray:
-    """Seasonal ARIMA (1,1,1)(1,1,1)_m by two-step (Hannan-Rissanen) least squares.
+    """Seasonal ARIMA (1,1,1)(1,1,1)_m by conditional least squares, for any series of two seasons or more.
 
-    The doubly differenced series is regressed on its lags 1, m, m+1 and on innovations from a long
-    autoregression at the same lags; forecasts set future innovations to zero and undifference.
-    A series too short to tell these terms apart gets the smaller model (1,1,0)(0,1,0)_m.
+    The series is differenced over one step and one season, the coefficients are fitted to it, and forecasts
+    set future innovations to zero and undo the differences.
     """
     y = np.asarray(y_train, dtype=float)
-    n = len(y)
     w = y[m + 1:] - y[m:-1] - y[1:-m] + y[:-m - 1]
-    e = np.zeros_like(w)
-    lags, p = [1, m, m + 1], min(2 * m, len(w) // 4)
-    start = p + m + 1
-    if p >= m + 2 and len(w) - start >= 12:
-        xa = np.column_stack([w[p - i:len(w) - i] for i in range(1, p + 1)])
-        a, *_ = np.linalg.lstsq(xa, w[p:], rcond=None)
-        e[p:] = w[p:] - xa @ a
-    else:
-        lags, start = [1], 1
-    x = np.column_stack([v[start - L:len(w) - L] for v in (w, e) for L in lags])
-    coef, *_ = np.linalg.lstsq(x, w[start:], rcond=None)
-    w_ext, e_ext, y_ext = list(w), list(e), list(y)
+    ar, season_ar, ma, season_ma = terms = sarima_terms(w, m)
+    before = np.zeros(m + 1)
+    w_ext, e_ext, y_ext = [*before, *w], [*before, *sarima_innovations(w, terms, m)], list(y)
     for _ in range(horizon):
-        w_next = float(np.dot(coef, [v[-L] for v in (w_ext, e_ext) for L in lags]))
-        w_ext.append(w_next)
+        w_ext.append(ar * w_ext[-1] + season_ar * w_ext[-m] - ar * season_ar * w_ext[-m - 1]
+                     + ma * e_ext[-1] + season_ma * e_ext[-m] + ma * season_ma * e_ext[-m - 1])
         e_ext.append(0.0)
-        y_ext.append(w_next + y_ext[-1] + y_ext[-m] - y_ext[-m - 1])
-    return np.array(y_ext[n:])
+        y_ext.append(w_ext[-1] + y_ext[-1] + y_ext[-m] - y_ext[-m - 1])
+    return np.array(y_ext[len(y):])
+
+
+def predict(model: str, y: np.ndarray, horizon: int, m: int = PERIOD, alpha: float = 0.3, gamma: float = 0.1,
+            k: int = 3) -> np.ndarray:
+    """The next `horizon` points after the series `y` by one of MODELS."""
+    if model == "holt_winters":
+        return holt_winters(y, horizon, m, alpha, gamma)
+    if model == "harmonic":
+        return harmonic(y, horizon, m, k)
+    return sarima(y, horizon, m)
 
 
 def ship_by_value() -> None:
@@ -126,12 +165,7 @@ def _forecaster(models, m, alpha, gamma, k, test_share):
         train, test_ts, test_y = y[:n_train], pdf["ts"].to_numpy()[n_train:], y[n_train:]
         out = []
         for name in models:
-            if name == "holt_winters":
-                yhat = holt_winters(train, n_test, m, alpha, gamma)
-            elif name == "harmonic":
-                yhat = harmonic(train, n_test, m, k)
-            else:
-                yhat = sarima(train, n_test, m)
+            yhat = predict(name, train, n_test, m, alpha, gamma, k)
             part = pd.DataFrame({"ts": test_ts, "yhat": yhat.astype(float), "y": test_y})
             part["model"] = name
             out.append(part)
@@ -162,9 +196,42 @@ def backtest_metrics(fc: DataFrame) -> DataFrame:
     return out.select(*SEGMENT, "model", "n_train", "n_test", "mae", "mse", F.sqrt("mse").alias("rmse"), "mape")
 
 
+def best_models(metrics: DataFrame) -> DataFrame:
+    """The model with the lowest mae per segment; of those within 1e-6 of it, the first by name."""
+    scores = metrics.groupBy(*SEGMENT).agg(F.collect_list(F.struct("model", "mae")).alias("scores"))
+    lowest = F.array_min(F.transform("scores", lambda s: s["mae"]))
+    return scores.select(*SEGMENT, F.array_min(F.filter("scores", lambda s: s["mae"] <= lowest + 1e-6))["model"].alias("model"))
+
+
+def with_best_model(rows: DataFrame, metrics: DataFrame) -> DataFrame:
+    """Rows of the segments that have metrics, with their best model as `best`; null names match."""
+    best = best_models(metrics).select(*[F.col(c).alias(f"_{c}") for c in SEGMENT], F.col("model").alias("best"))
+    return rows.join(best, [F.col(c).eqNullSafe(F.col(f"_{c}")) for c in SEGMENT]).select(*rows.columns, "best")
+
+
 def best_model_forecasts(fc: DataFrame, metrics: DataFrame) -> DataFrame:
-    """Forecast table (segment, ts, yhat) of each segment's most accurate model (lowest MAE)."""
-    best = metrics.groupBy(*SEGMENT).agg(F.min(F.struct("mae", "model")).alias("b")).select(
-        *SEGMENT, F.col("b.model").alias("model"))
-    return fc.join(best, SEGMENT + ["model"]).select(
-        F.col("station"), F.col("prev_station"), "line_id", "direction", "ts", "yhat")
+    """Forecast table (segment, ts, yhat) of each segment's most accurate model."""
+    return with_best_model(fc, metrics).where("model = best").select(*SEGMENT, "ts", "yhat")
+
+
+def next_day_forecasts(series: DataFrame, metrics: DataFrame, day: dt.date) -> DataFrame:
+    """Forecast of every service hour of `day` per segment with metrics: (segment, ts, model, yhat).
+
+    The segment's best model is fitted anew on its whole series. A series that ends before the eve of `day` is
+    forecast across the gap.
+    """
+    ship_by_value()
+
+    def refit(pdf: pd.DataFrame) -> pd.DataFrame:
+        pdf = pdf.sort_values("ts")
+        days = (pd.Timestamp(day) - pdf["ts"].iloc[-1].normalize()).days
+        model = pdf["best"].iloc[0]
+        out = pd.DataFrame({"ts": [pd.Timestamp(day) + pd.Timedelta(hours=h) for h in SERVICE_HOURS]})
+        for c in SEGMENT:
+            out[c] = pdf[c].iloc[0]
+        out["model"] = model
+        out["yhat"] = predict(model, pdf["y"].to_numpy(dtype=float), days * PERIOD)[-PERIOD:]
+        return out[[*SEGMENT, "ts", "model", "yhat"]]
+
+    return with_best_model(series, metrics).groupBy(*SEGMENT).applyInPandas(
+        refit, "station string, prev_station string, line_id string, direction string, ts timestamp_ntz, model string, yhat double")

@@ -8,7 +8,8 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from metroflow.common import fresh_dir, read_table, stored
-from metroflow.operators import etl
+from metroflow.operators import delays, etl
+from metroflow.operators.features import past_only_features as earlier_hours_features
 from metroflow.sources.feed import feed_records, land_envelopes, landed_envelopes, normalize_responses, raw_arrivals
 
 # Names under which the arrival tables are registered.
@@ -26,6 +27,11 @@ def fact_table(spark: SparkSession, data_dir: str) -> DataFrame:
                            read_table(spark, data_dir, "holidays"))
 
 
+def stored_facts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The fact table, stored first, for jobs that read it more than once."""
+    return stored(fact_table(spark, data_dir), fresh_dir(spark, "facts"))
+
+
 def daily_segment_etl(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the hourly segment fact table by date, set unparseable bodies aside, and return what is stored."""
     folder = fresh_dir(spark, "daily-etl")
@@ -72,7 +78,7 @@ def hourly_delay_stats(spark: SparkSession, data_dir: str) -> DataFrame:
 def quality_report(spark: SparkSession, data_dir: str, out_path: str | None = None) -> DataFrame:
     """Six quality rules checked against the fact table; those that failed are stored under `alerts`."""
     path = out_path or fresh_dir(spark, "quality")
-    report = stored(etl.quality_report(fact_table(spark, data_dir)), f"{path}/report")
+    report = stored(etl.quality_report(stored_facts(spark, data_dir)), f"{path}/report")
     etl.failed_rules(report).write.json(f"{path}/alerts")
     return report
 
@@ -88,9 +94,9 @@ def segment_series(spark: SparkSession, data_dir: str, station: str | None = Non
                    direction: str | None = None, first_date=SERIES_FIRST_DATE,
                    last_date=SERIES_LAST_DATE) -> DataFrame:
     """One station and direction over a date range; by default the busiest station and direction."""
-    facts = fact_table(spark, data_dir).select(*etl.FACT_COLUMNS)
     if station is not None and direction is not None:
-        return etl.segment_series(facts, station, direction, first_date, last_date)
+        return etl.segment_series(fact_table(spark, data_dir), station, direction, first_date, last_date)
+    facts = stored_facts(spark, data_dir).select(*etl.FACT_COLUMNS)
     pick = busiest_station_direction(facts)
     return (
         facts.join(F.broadcast(pick), (facts["station"] == pick["_s"]) & (facts["direction"] == pick["_d"]))
@@ -106,4 +112,22 @@ def top_delayed_segments(spark: SparkSession, data_dir: str, as_of=TOP_DELAY_AS_
 
 def forward_fill(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every series on an hourly grid with gaps filled from the last observed hour."""
-    return etl.forward_fill(fact_table(spark, data_dir))
+    return etl.forward_fill(stored_facts(spark, data_dir))
+
+
+def dashboard_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How late every line and the whole network run each hour, and which segment is worst."""
+    return delays.delay_overview(hourly_delay_stats(spark, data_dir))
+
+
+def delay_alerts(spark: SparkSession, data_dir: str, out_path: str | None = None) -> DataFrame:
+    """Store one alert per spell of severe delay: rows under `alerts`, JSON messages under `messages`."""
+    path = out_path or fresh_dir(spark, "delay-alerts")
+    alerts = stored(delays.delay_alerts(hourly_delay_stats(spark, data_dir)), f"{path}/alerts")
+    alerts.write.json(f"{path}/messages")
+    return alerts
+
+
+def past_only_features(spark: SparkSession, data_dir: str, out_path: str | None = None) -> DataFrame:
+    """Store delay features that know earlier hours only, by date."""
+    return stored(earlier_hours_features(fact_table(spark, data_dir)), out_path or fresh_dir(spark, "past-features"), "date")

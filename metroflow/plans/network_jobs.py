@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from metroflow.common import fresh_dir, read_table, stored
 from metroflow.operators import graph, lookup, routing, timetable
 from metroflow.plans.feed_jobs import fact_table, hourly_delay_stats
+from metroflow.sources.graph_files import read_json_graph, read_json_stations
 from metroflow.sources.timetables import timetable_departures as parse_departures
 
 
@@ -29,6 +30,14 @@ def build_route_graph(spark: SparkSession, data_dir: str, out_path: str | None =
     return graph.read_route_graph(spark, path)[1].select(*graph.EDGE_COLUMNS)
 
 
+def import_route_graph(spark: SparkSession, graph_file: str, stations_file: str, out_path: str | None = None) -> DataFrame:
+    """Store a routing graph saved as JSON like a built one, with its `stations`, and return the stored edges."""
+    path = out_path or fresh_dir(spark, "route_graph")
+    graph.write_route_graph(*read_json_graph(spark, graph_file), path)
+    stored(read_json_stations(spark, stations_file), f"{path}/stations")
+    return graph.read_route_graph(spark, path)[1].select(*graph.EDGE_COLUMNS)
+
+
 def station_edges(spark: SparkSession, data_dir: str) -> DataFrame:
     return graph.station_edges(_t(spark, data_dir, "network_stations"))
 
@@ -157,6 +166,13 @@ def transfer_headways(spark: SparkSession, data_dir: str) -> DataFrame:
     return routing.transfer_headways(routes, requests, resolve_headway(spark, data_dir)).drop("node")
 
 
+def transfer_hotspots(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Where and when travellers are likely to miss a connection."""
+    requests = _t(spark, data_dir, "trip_requests")
+    nodes, edges, overlay, bands = _delay_inputs(spark, data_dir)
+    return routing.transfer_hotspots(routing.delay_aware_routes(requests, nodes, edges, overlay, bands), requests, overlay, bands)
+
+
 def route_risk(spark: SparkSession, data_dir: str) -> DataFrame:
     requests = _t(spark, data_dir, "trip_requests")
     routes = routing.delay_aware_routes(requests, *_delay_inputs(spark, data_dir))

@@ -37,6 +37,10 @@ SQL_FILES = {
     "build_route_graph": "build_route_graph.sql",
     "forward_fill": "forward_fill.sql",
     "next_departure": "next_departure.sql",
+    "dashboard_summary": "dashboard_summary.sql",
+    "delay_alerts": "delay_alerts.sql",
+    "past_only_features": "past_only_features.sql",
+    "training_matrix": "training_matrix.sql",
 }
 
 

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from metroflow.common import fresh_dir, read_table, stored
 from metroflow.operators import features as feat
-from metroflow.operators import scraper
+from metroflow.operators import ml, scraper
 from metroflow.sources.files import export_segment_csv
 
 
@@ -99,3 +99,11 @@ def impute_by_schedule(spark: SparkSession, data_dir: str) -> DataFrame:
     """The duration matrix with empty hours filled by the segment's scheduled run time."""
     return scraper.impute_by_schedule(segment_matrix(spark, data_dir),
                                       read_table(spark, data_dir, "network_stations"))
+
+
+def training_matrix(spark: SparkSession, data_dir: str, out_path: str | None = None) -> DataFrame:
+    """Store a numeric matrix for outside model trainers under `matrix` and the codes of its stations under `codes`."""
+    path = out_path or fresh_dir(spark, "training-matrix")
+    durations = stored(segment_matrix(spark, data_dir), fresh_dir(spark, "durations"))
+    codes = stored(ml.station_codes(durations), f"{path}/codes")
+    return stored(ml.training_matrix(durations, codes), f"{path}/matrix")

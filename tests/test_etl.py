@@ -115,7 +115,9 @@ JOBS = {
     "stream_hourly_stats": stream_jobs.stream_hourly_stats,
     "stream_ingest_arrivals": stream_jobs.stream_ingest_arrivals, "route_eta": network_jobs.route_eta,
     "build_route_graph": network_jobs.build_route_graph, "forward_fill": feed_jobs.forward_fill,
-    "next_departure": network_jobs.next_departure,
+    "next_departure": network_jobs.next_departure, "dashboard_summary": feed_jobs.dashboard_summary,
+    "delay_alerts": feed_jobs.delay_alerts, "past_only_features": feed_jobs.past_only_features,
+    "training_matrix": scraper_jobs.training_matrix,
 }
 
 

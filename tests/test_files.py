@@ -1,8 +1,10 @@
 import datetime as dt
+import json
 import os
 
 from metroflow.operators import scraper
 from metroflow.operators.scraper import HOUR_COLUMNS
+from metroflow.plans import network_jobs
 from metroflow.sources import files
 
 
@@ -37,3 +39,22 @@ def test_schedule_fills_empty_hours(spark):
     r = scraper.impute_by_schedule(m, net).first()
     assert r.h05 == 100.0 and r.h06 == 90.0 and r.h23 == 90.0
     assert [tuple(x) for x in scraper.station_catalog(net).collect()] == [(1, 0, "A"), (1, 1, "B")]
+
+
+def test_json_graph_with_odd_names(spark, scratch):
+    # Made-up stations whose names hold quotes, a backslash, an underscore and a line break.
+    odd, other = 'a "b"_\\c', "d\ne"
+    ids = [f"{odd}_1호선", f"{odd}_2호선", f"{other}_1호선", "alone_9호선"]
+    lists = {ids[0]: {ids[1]: 95, ids[2]: 60}, ids[1]: {ids[0]: 95}, ids[2]: {ids[0]: 60}, ids[3]: {}}
+    facts = {"station_lines": {odd: [2, 1], other: [1], "alone": [9]}, "transfer_stations": [odd], "transfer_times": {odd: 95},
+             "default_transfer_time": 180}
+    for name, content in (("graph", lists), ("stations", facts)):
+        with open(f"{scratch}/{name}.json", "w", encoding="utf-8") as out:
+            json.dump(content, out, ensure_ascii=False, indent=2)
+    edges = network_jobs.import_route_graph(spark, f"{scratch}/graph.json", f"{scratch}/stations.json", f"{scratch}/out")
+    assert {tuple(r) for r in edges.collect()} == {
+        (ids[0], ids[1], odd, 1, odd, 2, 95, True), (ids[1], ids[0], odd, 2, odd, 1, 95, True),
+        (ids[0], ids[2], odd, 1, other, 1, 60, False), (ids[2], ids[0], other, 1, odd, 1, 60, False)}
+    assert {r.node for r in spark.read.parquet(f"{scratch}/out/nodes").collect()} == set(ids)
+    assert {tuple(r) for r in spark.read.parquet(f"{scratch}/out/stations").select("station", "is_transfer", "transfer_seconds").collect()} \
+        == {(odd, True, 95), (other, False, 180), ("alone", False, 180)}

@@ -1,3 +1,4 @@
+import datetime as dt
 import math
 
 import numpy as np
@@ -36,20 +37,51 @@ def test_sarima_forecast_is_finite_and_sized():
     assert np.mean(np.abs(pred - (150 + 10 * np.sin(2 * np.pi * np.arange(20 * m, 22 * m) / m)))) < 5
 
 
-def test_short_series_get_the_smaller_seasonal_model():
-    m = 19
-    season = np.sin(np.arange(m))
-    steps = [1.0]
-    for _ in range(3 * m - 1):
-        steps.append(0.5 * steps[-1])  # differences over a season that halve each hour
-    y = np.empty(3 * m)
-    y[:m] = season
-    for t in range(m, 3 * m):
-        y[t] = y[t - m] + (y[t - 1] - y[t - m - 1] if t > m else 0) + steps[t - m]
-    expected = list(y[:2 * m + 2])
-    for t in range(2 * m + 2, 3 * m):
-        expected.append(expected[-1] + expected[t - m] - expected[t - m - 1] + steps[t - m])
-    assert np.allclose(fc.sarima(y[:2 * m + 2], m - 2, m), expected[2 * m + 2:])
+def simulated(terms, length, m, seed=3):
+    """A made-up seasonal series whose double differences follow the given coefficients."""
+    ar, season_ar, ma, season_ma = terms
+    e = np.random.default_rng(seed).normal(0, 1, length)
+    w, at = np.zeros(length), lambda x, t: x[t] if t >= 0 else 0.0
+    for t in range(length):
+        w[t] = (ar * at(w, t - 1) + season_ar * at(w, t - m) - ar * season_ar * at(w, t - m - 1)
+                + e[t] + ma * at(e, t - 1) + season_ma * at(e, t - m) + ma * season_ma * at(e, t - m - 1))
+    y = list(100 + np.sin(np.arange(m + 1)))
+    for step in w:
+        y.append(step + y[-1] + y[-m] - y[-m - 1])
+    return np.array(y), w, e
+
+
+def test_sarima_recovers_known_coefficients():
+    terms = np.array([0.5, 0.3, -0.7, -0.6])
+    y, w, e = simulated(terms, 4000, 19)
+    assert np.allclose(fc.sarima_innovations(w, terms, 19), e)
+    assert np.allclose(fc.sarima_terms(w, 19), terms, atol=0.1)
+
+
+def test_sarima_fits_series_of_two_seasons_and_flat_ones():
+    y, _, _ = simulated((0.5, 0.3, -0.7, -0.6), 18, 19)
+    assert len(y) == 38 and np.all(np.isfinite(fc.sarima(y, 500)))
+    assert np.allclose(fc.sarima(np.full(38, 7.0), 40), 7.0)
+
+
+def test_next_day_is_forecast_by_the_best_model(spark):
+    days = [dt.datetime(2024, 3, 4) + dt.timedelta(days=d) for d in range(4)]
+    rows = [(name, "P", line, "up", day + dt.timedelta(hours=h), 100.0 + h + n)
+            for name, line, held in (("A", "1001", 4), ("B", None, 3), ("C", "1001", 4))
+            for n, day in enumerate(days[:held]) for h in range(5, 24)]
+    series = spark.createDataFrame(rows, "station string, prev_station string, line_id string, direction string, ts timestamp_ntz, y double")
+    scores = [("A", "1001", "sarima", 1.0), ("A", "1001", "holt_winters", 1.0000005), ("A", "1001", "harmonic", 2.0),
+              ("B", None, "harmonic", 1.0), ("B", None, "sarima", 3.0)]
+    metrics = spark.createDataFrame([(s, "P", line, "up", m, v) for s, line, m, v in scores],
+                                    "station string, prev_station string, line_id string, direction string, model string, mae double")
+    found = {}
+    for r in fc.next_day_forecasts(series, metrics, dt.date(2024, 3, 8)).orderBy("ts").collect():
+        found.setdefault((r.station, r.model), []).append((r.ts, r.yhat))
+    hours = [dt.datetime(2024, 3, 8, h) for h in range(5, 24)]
+    values = lambda name: np.array([r[5] for r in rows if r[0] == name])
+    assert {k: [ts for ts, _ in v] for k, v in found.items()} == {("A", "holt_winters"): hours, ("B", "harmonic"): hours}
+    assert np.allclose([v for _, v in found["A", "holt_winters"]], fc.holt_winters(values("A"), 19))
+    assert np.allclose([v for _, v in found["B", "harmonic"]], fc.harmonic(values("B"), 38)[19:])  # a day without data lies between
 
 
 def test_backtest_covers_every_long_segment(spark, small_dir):

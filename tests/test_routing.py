@@ -6,7 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from metroflow.operators import graph, route_search, routing
-from metroflow.plans import model_jobs
+from metroflow.plans import model_jobs, network_jobs
 
 NET = "line int, seq int, station string, run_time string"
 REQ = ("request_id bigint, origin string, destination string, departure timestamp_ntz, start_line int, "
@@ -170,3 +170,25 @@ def test_trips_take_the_models_delays_for_their_hour(spark):
     requests = spark.createDataFrame([(i, "A", "B", t, None, None, "ignored") for i, t in enumerate(trips)], REQ)
     routes = routing.delay_aware_routes(model_jobs.with_model_scenarios(requests), nodes, edges, overlay, bands)
     assert {r.request_id: (r.base_time, r.total_delay) for r in routes.collect()} == {0: (120, 30), 1: (120, 70), 2: (120, 5), 3: (120, 0)}
+
+
+def test_hotspots_add_up_to_the_routes(spark, small_dir):
+    routes = network_jobs.delay_aware_routes(spark, small_dir).where("reachable").selectExpr(
+        "sum(transfer_count) AS transfers", "sum(transfer_risk) AS risk").first()
+    spots = network_jobs.transfer_hotspots(spark, small_dir).selectExpr(
+        "sum(trips) AS transfers", "sum(trips * miss_probability) AS risk").first()
+    assert spots.transfers == routes.transfers > 0
+    assert abs(spots.risk - routes.risk) < 1e-6 * max(1, routes.risk)
+
+
+def test_hotspots_carry_delays_from_the_last_transfer(spark):
+    # A rides line 1 to B, changes to 2, rides to C and changes to 3; both rides are late.
+    routes = spark.createDataFrame([(i, True, ["A_1호선", "B_1호선", "B_2호선", "C_2호선", "C_3호선"]) for i in (1, 2)]
+                                   + [(3, False, []), (4, True, ["A_1호선"])], "request_id long, reachable boolean, path array<string>")
+    requests = spark.createDataFrame([(i, dt.datetime(2024, 5, 1, 12), "live" if i == 1 else "calm") for i in range(1, 5)],
+                                     "request_id long, departure timestamp_ntz, scenario string")
+    overlay = spark.createDataFrame([("live", "A", "B", 1, 110.0), ("live", "B", "C", 2, 90.0)],
+                                    "scenario string, from_station string, to_station string, line int, delay double")
+    bands = spark.createDataFrame([(2, "normal", 200)], "line int, band string, seconds int")
+    found = {tuple(r)[:4]: tuple(r)[4:] for r in routing.transfer_hotspots(routes, requests, overlay, bands).collect()}
+    assert found == {("B", 1, 2, "normal"): (2, 0.125, 25.0), ("C", 2, 3, "normal"): (2, 0.05, 15.0)}
