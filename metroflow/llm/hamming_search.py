@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from metroflow.llm.groups import stored
-from metroflow.llm.vectors import matrix, usable_vectors
+from metroflow.llm.vectors import matrix, places_by_length, usable_vectors
 
 SAMPLE_ROWS = 20_000  # vectors that the rotation and the radius are learnt on
 SAMPLE_QUERIES = 400
@@ -104,34 +104,42 @@ def nearest_vectors(vectors: DataFrame, queries: DataFrame, count: int, id_col:
     """(query_id, rank, vec_id, score): each query's `count` nearest vectors, itself excepted.
 
     Nearest means largest inner product in double precision; ties go to the smaller id. With fewer
-    candidates all are returned. Vectors that are null, zero, of unusual length or not finite throughout
-    take no part. Queries and vectors are compared in blocks, so no task holds a whole table.
+    candidates all are returned. Vectors that are null, zero or not finite throughout take no part, and only
+    vectors of one length are compared. Of rows that repeat an id, any one counts. Queries and vectors are
+    compared in blocks, so no task holds a whole table.
     """
     pick = lambda df: df.where(F.col(id_col).isNotNull()).select(
         F.col(id_col).cast("long").alias("id"), F.col(vector_col).alias("vector"))
-    rows = stored(usable_vectors(pick(vectors), "vector").dropDuplicates(["id"]), "vectors")
-    asked = stored(pick(queries).join(rows.select("id"), "id", "left_semi").dropDuplicates(["id"]), "queries")
+    rows = stored(usable_vectors(pick(vectors), "vector").dropDuplicates(["id"]).withColumn("length", F.size("vector")), "vectors")
+    asked = stored(usable_vectors(pick(queries), "vector").join(rows.select("id"), "id", "left_semi").dropDuplicates(["id"])
+                   .withColumn("length", F.size("vector")), "queries")
     norm = F.sqrt(F.aggregate("vector", F.lit(0.0), lambda s, x: s + x.cast("double") * x.cast("double")))
-    size, longest = rows.agg(F.count("id"), F.max(norm)).first()
+    size = rows.count()
     sample = rows.where(F.pmod(F.xxhash64("id"), F.lit(1_000_000)) < int(1e6 * min(1, SAMPLE_ROWS / max(1, size))) + 1)
-    sample = matrix(sample.select("vector").toArrow().column(0))
-    codes, radius = learn_codes(sample, longest, count) if len(sample) else (None, 64)
+    sample = sample.select("vector").toArrow().column(0).combine_chunks()
+    places = places_by_length(sample)
+    longest = {r.length: r.norm for r in rows.where(F.col("length").isin(list(places))).groupBy("length").agg(F.max(norm).alias("norm")).collect()}
+    # Vectors of a length too rare for the sample are compared without codes.
+    learned = {n: learn_codes(matrix(sample.take(pa.array(at))), longest[n], count) for n, at in places.items() if len(at) > count}
     blocks, asked_blocks = -(-size // BLOCK_ROWS) or 1, -(-asked.count() // BLOCK_QUERIES) or 1
 
     def dealt(df, own, own_blocks, other, other_blocks):
         return df.withColumn(own, F.pmod(F.xxhash64("id"), F.lit(own_blocks)).cast("int")).withColumn(
             other, F.explode(F.sequence(F.lit(0), F.lit(other_blocks - 1))))
 
-    def search(asked: DataFrame, radius: int) -> DataFrame:
+    def search(asked: DataFrame, everywhere: bool = False) -> DataFrame:
         def run(left, right):
             names = ["query_id", "vec_id", "score"]
             found = [[np.empty(0, np.int64)], [np.empty(0, np.int64)], [np.empty(0)]]
             if left.num_rows and right.num_rows:
                 ids, values = right["id"].to_numpy(), matrix(right["vector"])
-                index = SubstringIndexes(codes(values))
                 goals = matrix(left["vector"])
-                for query, goal, code in zip(left["id"].to_numpy(), goals, codes(goals, True)):
-                    near = index.within(code, radius)
+                codes, radius = learned.get(values.shape[1], (None, 64))
+                all_rows = np.arange(len(ids))
+                if codes and not everywhere:
+                    index, wanted = SubstringIndexes(codes(values)), codes(goals, True)
+                for i, (query, goal) in enumerate(zip(left["id"].to_numpy(), goals)):
+                    near = index.within(wanted[i], radius) if codes and not everywhere else all_rows
                     near = near[ids[near] != query]
                     scores = values[near] @ goal
                     if len(near) > 4 * count:  # ties at the border stay in
@@ -142,15 +150,17 @@ def nearest_vectors(vectors: DataFrame, queries: DataFrame, count: int, id_col:
                         part.append(x)
             return pa.table([pa.array(np.concatenate(x)) for x in found], names=names)
 
-        return dealt(asked, "q", asked_blocks, "b", blocks).groupBy("q", "b").cogroup(
-            dealt(rows, "b", blocks, "q", asked_blocks).groupBy("q", "b")).applyInArrow(
+        return dealt(asked, "q", asked_blocks, "b", blocks).groupBy("length", "q", "b").cogroup(
+            dealt(rows, "b", blocks, "q", asked_blocks).groupBy("length", "q", "b")).applyInArrow(
             run, "query_id long, vec_id long, score double")
 
-    found = stored(search(asked, radius), "neighbours")
-    enough = found.groupBy("query_id").count().where(F.col("count") >= min(count, max(0, size - 1)))
-    short = asked.join(enough.select(F.col("query_id").alias("id")), "id", "left_anti")
-    if size > 1 and not short.isEmpty():
-        found = found.join(short.select(F.col("id").alias("query_id")), "query_id", "left_anti").unionByName(search(short, 64))
+    found = stored(search(asked), "neighbours")
+    wanted = asked.join(rows.groupBy("length").agg(F.least(F.lit(count), F.count("id") - 1).alias("most")), "length")
+    enough = found.groupBy("query_id").count()
+    short = wanted.join(enough, wanted["id"] == enough["query_id"], "left").where(
+        F.coalesce("count", F.lit(0)) < F.col("most")).select(*asked.columns)
+    if not short.isEmpty():
+        found = found.join(short.select(F.col("id").alias("query_id")), "query_id", "left_anti").unionByName(search(short, everywhere=True))
     rank = F.row_number().over(Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id"))
     return found.select("query_id", rank.alias("rank"), "vec_id", "score").where(F.col("rank") <= count)
 

@@ -3,9 +3,9 @@
 Vectors are dealt to overlapping shards: each to its nearest cluster and to those that may hold a vector in
 range of it, so that the two ends of every link share a shard. Every shard links its vectors to diverse near
 neighbours (robust pruning), and the shards' neighbour lists are united. A greedy search then walks from each
-shard's medoid towards every vector and widens from there over all neighbours in range. Its links are audited
-against a full comparison of the shard, which stands in where the search missed one. Vectors connected that
-way are compared exactly within their groups.
+shard's medoid towards every vector and widens from there over all neighbours in range. An audit compares some
+vectors with their whole shard; where the search left one apart from a vector in range, it is repeated wider.
+Vectors connected that way are compared exactly within their groups. Equal vectors are one vector until then.
 """
 
 from __future__ import annotations
@@ -16,12 +16,14 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from metroflow.llm.groups import bounds_of, connected_components, in_block_pairs, links_in_groups, over_pieces, roots, stored
-from metroflow.llm.vectors import matrix, unit, usable_vectors
+from metroflow.llm.vectors import matrix, places_by_length, unit, usable_vectors
 
 SHARD_ROWS = 500
 MOST_CLUSTERS = 1000
 SAMPLE_ROWS = 20_000  # vectors that the clusters are fitted on
 DEGREE, NEAREST, ALPHA = 16, 64, 1.2
+AUDITED = 64  # vectors of each shard that are compared with all of it
+SLACKS = (0.05, 0.2, 2.0)  # how far below the least cosine a search still widens; 2 is everywhere
 
 
 def cluster_centres(rows: np.ndarray, count: int, steps: int = 10) -> np.ndarray:
@@ -126,35 +128,63 @@ def search_in_range(rows: np.ndarray, neighbours: np.ndarray, least: float, slac
     return found | found.T
 
 
+def audited_groups(rows: np.ndarray, neighbours: np.ndarray, ids: np.ndarray, least: float) -> np.ndarray:
+    """The smallest id that each row reaches by links of the search, widened until the audit misses none.
+
+    The audited rows' own comparisons count as links too.
+    """
+    some = np.random.default_rng(len(rows)).permutation(len(rows))[:AUDITED]
+    true = rows[some] @ rows.T >= least
+    for slack in SLACKS:
+        found = search_in_range(rows, neighbours, least, slack)
+        root = roots(found, ids)
+        if not (true & (root[some][:, None] != root)).any():
+            return root
+    found[some] |= true
+    found[:, some] |= true.T
+    return roots(found, ids)
+
+
 def near_vectors(vectors: DataFrame, id_col: str = "vec_id", vector_col: str = "embedding", label_col: str = "label",
                  least: float = 0.98) -> DataFrame:
     """One row per vector: id, n_links, component_id and kept.
 
-    Vectors are linked if their labels are equal and their cosine is at least `least`. n_links counts a
-    vector's links, component_id is the smallest id that it reaches by links, itself included, and kept
-    marks that one. Rows with a null label or id, or a vector that is null, zero, of unusual length or not
-    finite throughout, link with nothing. Rows that repeat an id count once. Ids are whole numbers.
+    Vectors are linked if their labels and lengths are equal and their cosine is at least `least`. n_links counts
+    a vector's links, component_id is the smallest id that it reaches by links, itself included, and kept
+    marks that one. Rows with a null label or id, or a vector that is null, zero or not finite throughout, link
+    with nothing. Rows that repeat an id count once. Ids are whole numbers. An empty table gives no rows.
     """
-    rows = vectors.where(F.col(label_col).isNotNull() & F.col(id_col).isNotNull()).select(
-        F.col(id_col).cast("long").alias("node"), F.xxhash64(label_col).alias("label"), F.col(vector_col).alias("vector"))
-    rows = stored(usable_vectors(rows, "vector").dropDuplicates(["node"]), "vectors")
-    count, labels = rows.agg(F.count("node"), F.count_distinct("label")).first()
-    sample = rows.where(F.pmod(F.xxhash64("node"), F.lit(1_000_000)) < int(1e6 * min(1, SAMPLE_ROWS / max(1, count))) + 1)
-    sample = matrix(sample.select("vector").toArrow().column(0))
-    clusters = min(MOST_CLUSTERS, -(-count // (SHARD_ROWS * max(1, labels))))
-    centres = cluster_centres(unit(sample), clusters) if len(sample) else np.empty((0, 0))
+    given = vectors.where(F.col(label_col).isNotNull() & F.col(id_col).isNotNull()).select(
+        F.col(id_col).cast("long").alias("node"), F.xxhash64(label_col, F.size(vector_col)).alias("label"),
+        F.col(vector_col).alias("vector"))
+    given = stored(usable_vectors(given, "vector").dropDuplicates(["node"]), "vectors")
+    rows = stored(given.groupBy("label", "vector").agg(F.min("node").alias("node"), F.count("node").alias("copies")), "distinct-vectors")
+    length = F.size("vector")
+    large = rows.groupBy(length.alias("length")).agg(F.count("node").alias("rows"), F.count_distinct("label").alias("labels")).where(
+        F.col("rows") > SHARD_ROWS).collect()
+    share = int(1e6 * min(1, SAMPLE_ROWS / max(1, sum(r.rows for r in large)))) + 1
+    centres = {}
+    for kind in large:  # rarer lengths are one cluster each
+        sample = rows.where((length == kind.length) & (F.pmod(F.xxhash64("node"), F.lit(1_000_000)) < share))
+        sample = matrix(sample.select("vector").toArrow().column(0))
+        if len(sample):
+            centres[kind.length] = cluster_centres(unit(sample), min(MOST_CLUSTERS, -(-kind.rows // (SHARD_ROWS * kind.labels))))
 
     def deal(batches):
         for batch in batches:
-            if batch.num_rows:
-                own = unit(matrix(batch.column("vector")))
-                copies, cluster = np.nonzero(clusters_in_range(own, centres, least))
-                guest = cluster != np.argmax(own @ centres.T, axis=1)[copies]
+            for length, places in places_by_length(batch.column("vector")).items():
+                part = batch.take(pa.array(places))
+                copies, cluster = np.arange(len(places)), np.zeros(len(places), np.int64)
+                guest = np.zeros(len(places), bool)
+                if length in centres:
+                    own = unit(matrix(part.column("vector")))
+                    copies, cluster = np.nonzero(clusters_in_range(own, centres[length], least))
+                    guest = cluster != np.argmax(own @ centres[length].T, axis=1)[copies]
                 yield pa.RecordBatch.from_arrays(
-                    [batch.column("node").take(pa.array(copies)), batch.column("label").take(pa.array(copies)),
+                    [part.column("node").take(pa.array(copies)), part.column("label").take(pa.array(copies)),
                      pa.array(cluster), pa.array(guest)], names=["node", "label", "cluster", "guest"])
 
-    dealt = stored(rows.mapInArrow(deal, "node long, label long, cluster long, guest boolean").select(
+    dealt = stored(rows.select("node", "label", "vector").mapInArrow(deal, "node long, label long, cluster long, guest boolean").select(
         "node", F.xxhash64("label", "cluster").alias("shard"), "guest"), "visits")
     pieces = stored(shard_pieces(dealt, 2 * SHARD_ROWS).join(
         rows.select("node", "vector"), "node"), "shards")
@@ -188,11 +218,7 @@ def near_vectors(vectors: DataFrame, id_col: str = "vec_id", vector_col: str = "
                 inside = order[place][own_ids[order[place]] == x]
                 neighbours[i, :len(inside)] = inside
                 most = max(most, len(inside))
-            found = search_in_range(own, neighbours[:, :most], least)
-            true = own @ own.T >= least
-            if (true & ~found).any():
-                found = true
-            root = roots(found, own_ids)
+            root = audited_groups(own, neighbours[:, :most], own_ids, least)
             linked = root != own_ids
             yield pa.RecordBatch.from_arrays([pa.array(root[linked]), pa.array(own_ids[linked])], names=["a", "b"])
 
@@ -202,10 +228,14 @@ def near_vectors(vectors: DataFrame, id_col: str = "vec_id", vector_col: str = "
         own = unit(matrix(table["vector"]))
         return own @ own.T >= least
 
-    members = groups.join(rows.select("node", "vector", F.lit(1).cast("long").alias("copies")), "node")
-    linked = links_in_groups(members, near)
+    linked = links_in_groups(groups.join(rows.select("node", "vector", "copies"), "node"), near)
+    same = rows.where("copies > 1").select("label", "vector", F.col("node").alias("first"), "copies")
+    firsts = given.join(same, ["label", "vector"], "left").select(
+        F.col("node").alias("given"), F.coalesce("first", "node").alias("first"), F.coalesce("copies", F.lit(1)).alias("copies"))
+    found = firsts.join(linked, F.col("first") == F.col("node"), "left").select(
+        "given", (F.coalesce("links", F.lit(0)) + F.col("copies") - 1).alias("links"), F.coalesce("component", "first").alias("component"))
     ids = F.col(id_col).cast("long")
-    return vectors.select(id_col).join(linked, ids == F.col("node"), "left").select(
+    return vectors.select(id_col).join(found, ids == F.col("given"), "left").select(
         id_col, F.coalesce("links", F.lit(0)).alias("n_links"), F.coalesce("component", ids).alias("component_id"),
         F.coalesce(F.col("component") == ids, F.lit(True)).alias("kept"))
 

@@ -4,16 +4,22 @@ from __future__ import annotations
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 
 def usable_vectors(df: DataFrame, vector: str) -> DataFrame:
-    """Rows whose vector has finite components only, not all zero, and the length that most such vectors have."""
-    good = df.where(F.forall(vector, lambda x: x.isNotNull() & ~F.isnan(x) & (F.abs(x) < float("inf")))
+    """Rows whose vector has finite components only, not all zero."""
+    return df.where(F.forall(vector, lambda x: x.isNotNull() & ~F.isnan(x) & (F.abs(x) < float("inf")))
                     & F.exists(vector, lambda x: x != 0))
-    usual = good.groupBy(F.size(vector).alias("n")).count().orderBy(F.desc("count"), "n").first()
-    return good.where(F.size(vector) == (usual.n if usual else 0))
+
+
+def places_by_length(column: pa.Array | pa.ChunkedArray) -> dict[int, np.ndarray]:
+    """Where the vectors of each length stand; only vectors of one length can be compared."""
+    lengths = pc.list_value_length(column).to_numpy(zero_copy_only=False) if isinstance(column, pa.Array) \
+        else pc.list_value_length(column).to_numpy()
+    return {int(n): np.flatnonzero(lengths == n) for n in np.unique(lengths)}
 
 
 def matrix(column: pa.Array | pa.ChunkedArray) -> np.ndarray:

@@ -86,3 +86,23 @@ def test_search_finds_most_true_neighbours(spark):
     few = table.where("vec_id < 4")
     assert hamming_search.nearest_vectors(few, few, 10).count() == 12
     assert hamming_search.nearest_vectors(few.where("false"), few, 10).count() == 0
+
+
+def test_each_vector_length_is_compared_by_itself(spark):
+    rows = [(1, [1.0, 2.0], 1), (2, [1.0, 2.0], 1), (3, [2.0, 4.1], 1), (4, [1.0, 2.0, 0.0], 1), (5, [1.0, 2.0, 0.1], 1),
+            (6, [1.0, 2.0], None), (7, [3.0], 1), (8, [1.0, 2.0], 2)]
+    table = spark.createDataFrame(rows, VECTORS)
+    found = {r.vec_id: (r.n_links, r.component_id, r.kept) for r in vector_graph.near_vectors(table).collect()}
+    assert found == {1: (2, 1, True), 2: (2, 1, False), 3: (2, 1, False), 4: (1, 4, True), 5: (1, 4, False),
+                     6: (0, 6, True), 7: (0, 7, True), 8: (0, 8, True)}
+    near = hamming_search.nearest_vectors(table, table.where("vec_id in (3, 4, 7)"), 3).orderBy("query_id", "rank").collect()
+    assert [(r.query_id, r.vec_id) for r in near] == [(3, 1), (3, 2), (3, 6), (4, 5)]  # ties to smaller ids
+
+
+def test_large_groups_are_connected_by_the_search_alone(monkeypatch):
+    monkeypatch.setattr(vector_graph, "AUDITED", 0)
+    draw = np.random.default_rng(4)
+    centres = draw.normal(size=(8, 24)).repeat(100, axis=0)
+    rows = vector_graph.unit(centres + draw.normal(size=(800, 24)) * 0.07)
+    neighbours, ids = vector_graph.robust_prune(rows @ rows.T), np.arange(800)
+    assert (vector_graph.audited_groups(rows, neighbours, ids, 0.98) == vector_graph.roots(rows @ rows.T >= 0.98, ids)).all()
