@@ -24,7 +24,7 @@ CHUNK_WORDS = 500_000
 PART_WORDS = 1_000_000  # words of the corpus per part of the counting
 END = np.uint64(0x5BD1E995A1B2C3D5)  # stands for the end of a text, and so for the start of the next
 WORDS, PAIRS = 0, 1
-KEY_BYTES = (2, 8)  # what is sent of a key; each part of the counting has about a million keys of 48 bits
+KEY_BYTES = (2, 8)  # what is sent of a key without the bits that its part implies; a part has about a million keys of 48 bits
 
 
 def pack(values: np.ndarray, first: int, last: int) -> bytes:
@@ -102,12 +102,21 @@ class Chunk:
         return np.bincount(items, weights=learn, minlength=size).astype(np.uint32)
 
 
-def _count(chunks: DataFrame, parts: int) -> DataFrame:
+def corpus_counts(keys: list[np.ndarray], counts: list[np.ndarray]) -> tuple[list[np.ndarray], np.ndarray]:
+    """The sums of all chunks' counts for each chunk's keys, and for each distinct key."""
+    distinct, place = np.unique(np.concatenate(keys), return_inverse=True)
+    totals = np.zeros(len(distinct), np.uint64)
+    np.add.at(totals, place, np.concatenate(counts).astype(np.uint64))
+    return np.split(totals[place], np.cumsum([len(k) for k in keys])[:-1]), totals
+
+
+def _count(chunks: DataFrame, bits: int) -> DataFrame:
     """(chunk, kind, part, counts, known, total): the corpus counts of each chunk's keys, in key order.
 
-    `known` and `total` are the part's distinct keys and their sum, given on one of its rows.
+    A part holds the keys that begin with the same `bits` bits. `known` and `total` are its distinct keys and
+    their sum, given on one of its rows.
     """
-    edges = [round(i * 2**64 / parts) for i in range(1, parts)]
+    edges = [i << (64 - bits) for i in range(1, 1 << bits)]
 
     def ask(batches):
         for batch in batches:
@@ -122,20 +131,17 @@ def _count(chunks: DataFrame, parts: int) -> DataFrame:
                     yield pa.RecordBatch.from_arrays(
                         [pa.array([row["chunk"]] * len(rows)), pa.array([kind] * len(rows), pa.int32()),
                          pa.array([i for i, _, _ in rows], pa.int32()),
-                         pa.array([pack(keys[a:b], *KEY_BYTES) for _, a, b in rows], pa.binary()),
+                         pa.array([pack(keys[a:b] << np.uint64(bits), *KEY_BYTES) for _, a, b in rows], pa.binary()),
                          pa.array([pack(counts[a:b], 0, 4) for _, a, b in rows], pa.binary())],
                         names=["chunk", "kind", "part", "keys", "counts"])
 
     def answer(table):
         keys = [unpack(x, *KEY_BYTES, np.uint64) for x in table["keys"].to_pylist()]
-        counts = np.concatenate([unpack(x, 0, 4, np.uint32) for x in table["counts"].to_pylist()])
-        distinct, place = np.unique(np.concatenate(keys), return_inverse=True)
-        totals = np.bincount(place, weights=counts, minlength=len(distinct))
-        found = np.split(totals[place].astype(np.uint32), np.cumsum([len(k) for k in keys])[:-1])
+        found, totals = corpus_counts(keys, [unpack(x, 0, 4, np.uint32) for x in table["counts"].to_pylist()])
         first = [1] + [0] * (len(keys) - 1)
         return pa.table({
             "chunk": table["chunk"], "kind": table["kind"], "part": table["part"],
-            "counts": pa.array([pack(x, 0, 4) for x in found], pa.binary()),
+            "counts": pa.array([pack(x, 0, 8) for x in found], pa.binary()),
             "known": pa.array([x * int((totals > 0).sum()) for x in first]),
             "total": pa.array([x * int(totals.sum()) for x in first])})
 
@@ -177,12 +183,13 @@ def backoff_scores(documents: DataFrame, strength: float = 20.0) -> DataFrame:
 
     Returns doc_id, held_out, n_tokens (words and the end), n_known (those seen in training), train_tokens,
     base_score (single words only) and score, both log10 probabilities. Null and empty texts are just an
-    end. An empty table gives an empty result.
+    end. Repeated rows are scored, and learnt from, once each; those with a null id are learnt from. An empty
+    table gives an empty result.
     """
     held = held_out(F.col("doc_id"), 5, 1)
     chunks = stored(_chunks(documents.select(F.col("doc_id").cast("long"), "text", ~held)), "chunks")
     size = chunks.agg(F.sum(F.length("texts") / 3)).first()[0] or 0
-    counts = stored(_count(chunks, max(1, int(size // PART_WORDS))), "counts")
+    counts = stored(_count(chunks, max(0, int(size // PART_WORDS).bit_length())), "counts")
     stats = counts.where(F.col("kind") == WORDS).agg(F.sum("known"), F.sum("total")).first()
     known, total = stats[0] or 0, stats[1] or 0
 
@@ -191,7 +198,7 @@ def backoff_scores(documents: DataFrame, strength: float = 20.0) -> DataFrame:
         found = []
         rows = sorted(right.select(["kind", "part", "counts"]).to_pylist(), key=lambda r: (r["kind"], r["part"]))
         for kind in (WORDS, PAIRS):
-            values = np.concatenate([unpack(r["counts"], 0, 4, np.uint32) for r in rows if r["kind"] == kind])
+            values = np.concatenate([unpack(r["counts"], 0, 8, np.uint64) for r in rows if r["kind"] == kind])
             in_order = np.empty(len(values))
             in_order[np.argsort(chunk.keys(kind))] = values
             found.append(in_order)

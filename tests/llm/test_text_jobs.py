@@ -221,3 +221,9 @@ def test_held_out_toxicity(spark):
     lambda d: toxicity.toxicity_scores(d, d.selectExpr("doc_id", "1 AS toxic"))])
 def test_empty_tables_give_empty_results(spark, job):
     assert job(documents(spark, ["x"]).where("false")).count() == 0
+
+
+def test_counts_of_very_frequent_words_are_whole():
+    keys = [np.array([3, 9], np.uint64), np.array([9], np.uint64)]
+    found, totals = backoff_scores.corpus_counts(keys, [np.array([1, 4_000_000_000], np.uint32), np.array([4_000_000_000], np.uint32)])
+    assert [x.tolist() for x in found] == [[1, 8_000_000_000], [8_000_000_000]] and totals.tolist() == [1, 8_000_000_000]
