@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import csv
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -93,8 +95,8 @@ def read_daily_csv(spark: SparkSession, root: str, pattern: str = "train*.csv")
 
     Daily files do not share one header, so each file's own first line names its columns and the
     values are matched by name (a column a file lacks is null). The folder date becomes
-    `folder_date`. Files are plain comma-separated text without quoted commas, as the scraper
-    writes them; every value is text.
+    `folder_date`. Values may be quoted and then hold commas and doubled quotes, but no line breaks;
+    every value is text, and an empty one is null.
     """
     lines = (
         spark.read.option("pathGlobFilter", pattern).option("recursiveFileLookup", True).text(root)
@@ -105,14 +107,17 @@ def read_daily_csv(spark: SparkSession, root: str, pattern: str = "train*.csv")
     )
     firsts = lines.filter(F.col("_block") == 0).groupBy("_path").agg(F.min("_id").alias("_hid"))
     headers = lines.join(firsts, (lines["_path"] == firsts["_path"]) & (lines["_id"] == firsts["_hid"]), "left_semi") \
-        .select(F.col("_path").alias("_hpath"), F.col("_id").alias("_hid"), F.split("value", ",").alias("_names"))
-    body = lines.join(headers, (lines["_path"] == headers["_hpath"]), "inner").filter(F.col("_id") != F.col("_hid"))
-    body = body.filter(F.length("value") > 0).select(
-        "_path", F.map_from_arrays("_names", F.slice(
-            F.concat(F.split("value", ","), F.array_repeat(F.lit(None).cast("string"), F.size("_names"))),
-            1, F.size("_names"))).alias("_row"))
-    names = sorted({n for r in headers.select(F.explode("_names").alias("n")).distinct().collect() for n in [r.n]})
-    return body.select(
-        *[F.col("_row").getItem(n).alias(n) for n in names],
+        .select(F.col("_path").alias("_hpath"), F.col("_id").alias("_hid"), F.col("value").alias("_header"))
+    body = lines.join(headers, lines["_path"] == headers["_hpath"]).filter((F.col("_id") != F.col("_hid")) & (F.length("value") > 0))
+    # One schema per distinct header; there are as many as the files had formats.
+    formats = {r._header: next(csv.reader([r._header])) for r in headers.select("_header").distinct().collect()}
+    names = sorted({n for columns in formats.values() for n in columns})
+    parsed = body.select("_path", *[
+        F.when(F.col("_header") == header, F.from_csv(
+            "value", ", ".join(f"c{i} string" for i in range(len(columns))), {"quote": '"', "escape": '"'})).alias(f"_format{k}")
+        for k, (header, columns) in enumerate(formats.items())])
+    places = {n: [F.col(f"_format{k}.c{columns.index(n)}") for k, columns in enumerate(formats.values()) if n in columns] for n in names}
+    return parsed.select(
+        *[F.coalesce(*places[n]).alias(n) for n in names],
         F.try_to_date(F.regexp_extract("_path", r"/(\d{4}-\d{2}-\d{2})/[^/]*$", 1), "yyyy-MM-dd").alias("folder_date"),
     )

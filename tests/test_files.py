@@ -1,3 +1,4 @@
+import csv
 import datetime as dt
 import json
 import os
@@ -29,6 +30,18 @@ def test_daily_folders_stack_by_name(spark, scratch):
     assert rows == [(dt.date(2024, 3, 4), "A", "120"), (dt.date(2024, 3, 5), "B", "90")]
 
 
+def test_quoted_values_survive_daily_folders(spark, scratch):
+    values = ['one, two', 'says "go"', "plain", " blanks ", None]
+    for day, columns in (("2024-03-04", ["name", "place, floor"]), ("2024-03-05", ["place, floor", "name"])):
+        os.makedirs(os.path.join(scratch, day))
+        with open(os.path.join(scratch, day, "train_1.csv"), "w", encoding="utf-8", newline="") as out:
+            rows = csv.DictWriter(out, columns, lineterminator="\n")
+            rows.writeheader()
+            rows.writerows({"name": v, "place, floor": f"{day}, {i}"} for i, v in enumerate(values))
+    got = files.read_daily_csv(spark, scratch).select("folder_date", "place, floor", "name").collect()
+    assert sorted(map(tuple, got)) == [(dt.date(2024, 3, d), f"2024-03-0{d}, {i}", v) for d in (4, 5) for i, v in enumerate(values)]
+
+
 def test_schedule_fills_empty_hours(spark):
     net = spark.createDataFrame([(1, 0, "A", "0:00"), (1, 1, "B", "1:30")], "line int, seq int, station string, run_time string")
     hours = [None] * 19
