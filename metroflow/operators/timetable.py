@@ -7,12 +7,12 @@ straight from each hour's departure list: gaps telescope, so the mean gap is
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from metroflow.common import broadcast_if_small
 from metroflow.functions.columns import routing_band
-from metroflow.sources.timetables import parse_timetables, time_elements, timetable_departures
+from metroflow.sources.timetables import DIRECTIONS, parse_timetables, time_elements, timetable_departures
 
 # Headway assumed when a timetable hour has fewer than two trains, or nothing else is known.
 DEFAULT_HEADWAY_SECONDS = 300
@@ -137,61 +137,52 @@ def resolve_headway(timetables: DataFrame, line_headways: DataFrame, network: Da
     )
 
 
-def departure_offsets(timetables: DataFrame) -> DataFrame:
-    """Sorted departure offsets in seconds after midnight per (station, line, day_type, direction).
+def next_trains(asked: DataFrame, timetables: DataFrame) -> DataFrame:
+    """The first departure at or after each asked minute: (station, line, day_type, direction, minute, train).
 
-    Hours 0..4 belong to the next calendar day, so they are offset by 24 hours. A station listed
-    twice on one line (a loop's end) has its timetables merged.
+    Minutes count from midnight; hours 0..4 belong to the next calendar day. Asked minutes and departures are merged,
+    so that a list holds at most one row per minute however many travellers ask, and read from its end.
     """
-    deps = timetable_departures(timetables)
-    off = (F.when(F.col("hour") < 5, F.col("hour") + 24).otherwise(F.col("hour")) * 3600
-           + F.col("minute") * 60).cast("long")
-    return deps.groupBy("station", "line", "day_type", "direction").agg(
-        F.sort_array(F.collect_list(off)).alias("offsets"))
+    key = ["station", "line", "day_type", "direction"]
+    hour = F.when(F.col("hour") < 5, F.col("hour") + 24).otherwise(F.col("hour"))
+    train = (hour * 60 + F.col("minute")).cast("int")
+    trains = timetable_departures(timetables).select(*key, train.alias("minute"), train.alias("train"))
+    points = asked.select(*key, "minute", F.lit(None).cast("int").alias("train")).unionByName(trains).where(
+        F.col("minute").isNotNull()).groupBy(*key, "minute").agg(F.max("train").alias("train"))
+    later = Window.partitionBy(*key).orderBy(F.col("minute").desc()).rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    return points.withColumn("train", F.min("train").over(later)).where(F.col("train").isNotNull())
 
 
 def next_departure(requests: DataFrame, timetables: DataFrame, holidays: DataFrame,
                    frequency: int = FALLBACK_FREQUENCY_MINUTES) -> DataFrame:
     """Next scheduled train from each request's origin per line and direction, with the wait.
 
-    The timetable side is a per-key sorted array, broadcast after a check of its size; the next departure
-    is found with array functions, so requests are neither shuffled nor multiplied by departures.
+    Trains are looked up once for each minute that anyone asks for and joined back by that minute, which spreads
+    the requests of a busy station.
     """
-    stations = broadcast_if_small(timetables.select(
-        F.col("station").alias("_st"), F.col("line").cast("int").alias("line")).distinct())
+    stations = broadcast_if_small(timetables.select("station", F.col("line").cast("int").alias("line")).distinct())
     hol = broadcast_if_small(holidays.select(F.col("holiday_date").alias("_hd")).distinct())
-    offsets = broadcast_if_small(departure_offsets(timetables).select(
-        F.col("station").alias("_ost"), F.col("line").alias("_oline"), "day_type", "direction", "offsets"))
     day = F.to_date("departure")
-    req = requests.select("request_id", "origin", "start_line", "departure").join(
-        hol, day == hol["_hd"], "left")
     dow = F.dayofweek(day)  # Sunday = 1, Saturday = 7
-    req = req.withColumn("day_type", F.when((dow == 1) | F.col("_hd").isNotNull(), F.lit("sunday"))
-                         .when(dow == 7, F.lit("saturday")).otherwise(F.lit("weekday")))
-    matched = req.join(stations, (req["origin"] == stations["_st"])
-                       & (F.col("start_line").isNull() | (F.col("start_line") == stations["line"])))
-    both = matched.withColumn("direction", F.explode(F.array(F.lit("up"), F.lit("down"))))
-    joined = both.join(offsets, (both["_st"] == offsets["_ost"]) & (both["line"] == offsets["_oline"])
-                       & (both["day_type"] == offsets["day_type"]) & (both["direction"] == offsets["direction"]),
-                       "left").drop(offsets["day_type"]).drop(offsets["direction"])
-    midnight = F.to_timestamp_ntz(F.to_date("departure"))
-    since = (F.hour("departure") * 3600 + F.minute("departure") * 60).cast("double") + F.second("departure")
-    nxt = F.array_min(F.filter(F.col("offsets"), lambda x: x.cast("double") >= since))
-    from_tt = F.timestamp_add("SECOND", nxt, midnight)
     minute_start = F.date_trunc("minute", F.col("departure")).cast("timestamp_ntz")
+    since = F.hour("departure") * 60 + F.minute("departure") + (F.col("departure") > minute_start).cast("int")
+    asked = requests.select("request_id", F.col("origin").alias("station"), "start_line", "departure").join(
+        hol, day == hol["_hd"], "left").join(stations, "station").where(
+        F.col("start_line").isNull() | (F.col("start_line") == F.col("line"))).select(
+        "request_id", "station", "line", "departure",
+        F.when((dow == 1) | F.col("_hd").isNotNull(), F.lit("sunday")).when(dow == 7, F.lit("saturday"))
+        .otherwise(F.lit("weekday")).alias("day_type"),
+        F.explode(F.array(*[F.lit(d) for d in DIRECTIONS])).alias("direction"), since.alias("minute"))
+    joined = asked.join(next_trains(asked, timetables), ["station", "line", "day_type", "direction", "minute"], "left")
+    from_tt = F.timestamp_add("MINUTE", F.col("train"), F.to_timestamp_ntz(day))
     fallback = F.timestamp_add(
         "MINUTE", F.pmod(F.lit(frequency) - F.pmod(F.minute("departure"), F.lit(frequency)), F.lit(frequency)),
         minute_start)
-    out = joined.select(
-        "request_id", "line", "direction", "departure",
-        F.coalesce(from_tt, fallback).alias("next_departure"),
-        nxt.isNotNull().alias("from_timetable"),
-    )
-    return out.select(
+    return joined.withColumn("next_departure", F.coalesce(from_tt, fallback)).select(
         "request_id", "line", "direction", "next_departure",
         F.greatest(F.lit(0), F.timestamp_diff("SECOND", F.col("departure"), F.col("next_departure")))
         .cast("long").alias("wait_seconds"),
-        "from_timetable",
+        F.col("train").isNotNull().alias("from_timetable"),
     )
 
 

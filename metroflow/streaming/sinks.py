@@ -20,8 +20,8 @@ def versioned_writer(path: str):
     return write
 
 
-def latest_versions(spark: SparkSession, path: str, keys: list[str], schema: T.StructType) -> DataFrame:
-    """Current state: for every key, the row from the most recent batch that updated it.
+def all_versions(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
+    """Every stored row with its `batch`.
 
     Before the first batch there is no folder, and so no rows. Any other failure to read is raised.
     """
@@ -30,8 +30,12 @@ def latest_versions(spark: SparkSession, path: str, keys: list[str], schema: T.S
     except AnalysisException as error:
         if error.getCondition() != "PATH_NOT_FOUND":
             raise
-        return spark.createDataFrame([], schema)
-    stored = stored.select(*[F.col(f.name).cast(f.dataType) for f in schema.fields], "batch")
+        return spark.createDataFrame([], T.StructType([*schema.fields, T.StructField("batch", T.IntegerType())]))
+    return stored.select(*[F.col(f.name).cast(f.dataType) for f in schema.fields], "batch")
+
+
+def latest_versions(spark: SparkSession, path: str, keys: list[str], schema: T.StructType) -> DataFrame:
+    """Current state: for every key, the row from the most recent batch that updated it."""
     values = [c for c in schema.fieldNames() if c not in keys and c != "batch"]
-    latest = stored.groupBy(*keys).agg(F.max_by(F.struct(*values), F.col("batch")).alias("_v"))
+    latest = all_versions(spark, path, schema).groupBy(*keys).agg(F.max_by(F.struct(*values), F.col("batch")).alias("_v"))
     return latest.select(*keys, *[F.col(f"_v.{c}").alias(c) for c in values])
