@@ -3,6 +3,7 @@
 Spark builds every segment's regular series (dates x service hours, gaps filled with the segment's
 mean) and the holdout split; each segment's fit then runs as one pandas group, since smoothing
 recursions and small least-squares fits are sequential per series. Accuracy is aggregated in Spark.
+Exponential smoothing alone also runs as array expressions.
 """
 
 from __future__ import annotations
@@ -186,6 +187,40 @@ def forecasts(series: DataFrame, models=MODELS, m: int = PERIOD, alpha: float =
     return series.groupBy(*SEGMENT).applyInPandas(fn, FORECAST_SCHEMA)
 
 
+def smoothed_forecasts(series: DataFrame, settings=((0.3, 0.1),), m: int = PERIOD, test_share: float = 0.2) -> DataFrame:
+    """Held-out Holt-Winters forecasts (segment, ts, yhat), computed without Python workers.
+
+    `settings` are pairs of smoothing constants for level and season. Each segment uses the pair with the least
+    squared error of its one-step forecasts within the training points.
+    """
+    points = series.groupBy(*SEGMENT).agg(F.sort_array(F.collect_list(F.struct("ts", "y"))).alias("points"))
+    held = F.ceil(F.lit(test_share) * F.size("points")).cast("int")
+    trained = F.size("points") - F.col("held")
+    parts = points.withColumn("held", held).where((trained >= 2 * m) & (F.col("held") > 0)).select(
+        *SEGMENT, F.slice("points.y", 1, trained).alias("train"), F.slice("points.ts", trained + 1, F.col("held")).alias("ts"))
+    first = F.slice("train", 1, m)
+    mean = F.aggregate(first, F.lit(0.0), lambda total, y: total + y) / m
+    start = F.struct(F.lit(0.0).alias("error"), mean.alias("level"), F.transform(first, lambda y: y - mean).alias("season"))
+
+    def fitted(alpha: float, gamma: float) -> F.Column:
+        def step(state, y):  # `season` holds the last m terms, oldest first
+            term = F.get(state["season"], 0)
+            level = alpha * (y - term) + (1 - alpha) * state["level"]
+            new_term = gamma * (y - level) + (1 - gamma) * term
+            return F.struct((state["error"] + F.pow(y - state["level"] - term, F.lit(2.0))).alias("error"), level.alias("level"),
+                            F.concat(F.slice(state["season"], 2, m - 1), F.array(new_term)).alias("season"))
+
+        def ahead(state):
+            steps = F.sequence(F.lit(0), F.size("ts") - 1)
+            return F.struct(state["error"].alias("error"), F.transform(
+                steps, lambda h: state["level"] + F.get(state["season"], h % m)).alias("yhat"))
+
+        return F.aggregate(F.slice("train", m + 1, F.size("train")), start, step, ahead)
+
+    best = F.array_min(F.array(*[fitted(*pair) for pair in settings]))["yhat"]
+    return parts.select(*SEGMENT, F.inline(F.arrays_zip(F.col("ts"), best.alias("yhat"))))
+
+
 def backtest_metrics(fc: DataFrame) -> DataFrame:
     """Accuracy per segment and model: mae, mse, rmse and mape (over points with actual > 0)."""
     err = F.col("yhat") - F.col("y")

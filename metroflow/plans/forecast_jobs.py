@@ -18,8 +18,9 @@ def _forecasts(spark, data_dir, models):
     return fc.forecasts(fc.segment_series(stored_facts(spark, data_dir)), models)
 
 
-def holt_winters_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
-    return _forecasts(spark, data_dir, ["holt_winters"]).select(*OUT)
+def holt_winters_forecast(spark: SparkSession, data_dir: str, settings=((0.3, 0.1),)) -> DataFrame:
+    """Held-out forecasts by exponential smoothing; of several pairs of constants each segment takes its best."""
+    return fc.smoothed_forecasts(fc.segment_series(stored_facts(spark, data_dir)), settings)
 
 
 def harmonic_forecast(spark: SparkSession, data_dir: str) -> DataFrame:

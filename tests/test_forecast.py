@@ -19,6 +19,29 @@ def test_holt_winters_follows_definition():
     assert np.allclose(fc.holt_winters(y, 6, m), expected)
 
 
+def test_smoothing_as_expressions_picks_the_best_constants(spark):
+    draw = np.random.default_rng(5)
+    jumps = np.where(np.arange(133) < 60, 100.0, 160.0) + draw.normal(0, 1, 133)  # a made-up level shift
+    noise = 100 + draw.normal(0, 10, 133)
+    wanted = {("jumps", "1001"): jumps, ("noise", None): noise}
+    rows = [(name, "P", line, "up", dt.datetime(2024, 3, 4) + dt.timedelta(hours=i), float(v))
+            for (name, line), y in wanted.items() for i, v in enumerate(y)]
+    rows += [("short", "P", "1001", "up", dt.datetime(2024, 3, 4) + dt.timedelta(hours=i), 1.0) for i in range(46)]
+    series = spark.createDataFrame(rows[::-1], "station string, prev_station string, line_id string, direction string, ts timestamp_ntz, y double")
+
+    def found(**options):
+        out = {}
+        for r in fc.smoothed_forecasts(series, **options).orderBy("ts").collect():
+            out.setdefault((r.station, r.line_id), []).append(r.yhat)
+        return out
+
+    plain, tuned = found(), found(settings=[(0.02, 0.1), (0.9, 0.1)])
+    assert plain.keys() == tuned.keys() == wanted.keys()  # too short a series is left out
+    for key, y in wanted.items():
+        assert np.allclose(plain[key], fc.holt_winters(y[:106], 27))
+        assert np.allclose(tuned[key], fc.holt_winters(y[:106], 27, alpha=0.9 if key[0] == "jumps" else 0.02))
+
+
 def test_harmonic_recovers_a_pure_daily_wave():
     m = 19
     t = np.arange(5 * m)
