@@ -149,6 +149,31 @@ def test_search_that_does_not_settle_fails(spark, monkeypatch):
         routing.delay_aware_routes(requests, *inputs)
 
 
+def test_trip_over_many_lines(spark):
+    # Seven lines in a row, each one ride of 60 s: more changes than the search makes between two checks.
+    net = network(spark, [(line, stop, f"S{line + stop}", f"{stop}:00") for line in range(7) for stop in (0, 1)])
+    nodes, edges = graph.route_nodes(net), graph.route_edges(net, no_overrides(spark))
+    request = spark.createDataFrame([(1, "S0", "S7", NOON, None, None, "live")], REQ)
+    route = routing.line_aware_routes(request, nodes, edges).first()
+    assert route.reachable and route.transfers == 6 > route_search.ROUNDS_AT_ONCE
+    assert route.total_seconds == 7 * 60 + 6 * graph.DEFAULT_TRANSFER_SECONDS
+
+
+def test_rounds_follow_each_other_without_a_shuffle(spark, capsys):
+    onward = spark.createDataFrame(
+        [(1, "A", "B", 10.0, 60.0, 100.0, 0.0, 1, 7), (1, "B", "A", 10.0, 60.0, 100.0, 0.0, 1, 8), (1, "B", "C", 10.0, 60.0, 50.0, 0.0, 1, 9)],
+        "profile long, node string, next string, walk double, headway double, seconds double, delay double, stops int, run long")
+    moves = route_search.moves_by_gate(onward, spark.createDataFrame([("A",), ("B",), ("C",)], "next string"))
+    first = spark.createDataFrame([(5, 1, "A", 3.0, 0, 3.0, 0.0, 0.0, 0, [1])], "search long, profile long, next string, cost double, "
+                                  "tie int, base double, carried double, risk double, transfers int, way array<long>")
+    labels = first.withColumns({"first": F.struct(*route_search.LABEL), "before": F.lit(None).cast("long")}).repartition(8, "profile")
+    for _ in range(3):
+        labels = route_search.next_round(labels, moves, False)
+    labels.explain()
+    assert "hashpartitioning(search" not in capsys.readouterr().out
+    assert {r.next: (r.cost, r.way) for r in labels.collect()} == {"A": (3.0, [1]), "B": (113.0, [1, 7]), "C": (173.0, [1, 7, 9])}
+
+
 def test_observed_overlay_takes_the_latest_hour(spark):
     _, (_, edges, _, _), _, _ = saturday_trip(spark)
     day = dt.date(2024, 5, 4)
