@@ -174,6 +174,20 @@ def test_rounds_follow_each_other_without_a_shuffle(spark, capsys):
     assert {r.next: (r.cost, r.way) for r in labels.collect()} == {"A": (3.0, [1]), "B": (113.0, [1, 7]), "C": (173.0, [1, 7, 9])}
 
 
+def test_runs_are_priced_without_shuffling_them_per_fare(spark, capsys):
+    runs = spark.createDataFrame([(1, "A", "B", ["B"], 60.0), (2, "A", "C", ["B", "C"], 120.0), (3, "A", "C", ["D", "C"], 130.0)],
+                                 "run long, src string, dst string, stops array<string>, seconds double")
+    priced = spark.createDataFrame([(7, "A", "B", 0.0), (8, "A", "B", 30.0), (8, "B", "C", 5.0)],
+                                   "fare long, src string, dst string, delay double")
+    found = route_search.priced_runs(F.broadcast(runs), priced, False)
+    assert sorted((r.fare, r.dst, r.run, r.delay) for r in found.collect()) == [
+        (7, "B", 1, 0.0), (7, "C", 2, 0.0), (8, "B", 1, 30.0), (8, "C", 3, 0.0)]
+    capsys.readouterr()
+    found.explain()
+    shuffles = [line for line in capsys.readouterr().out.splitlines() if "Exchange hashpartitioning" in line]
+    assert shuffles and not any("dst#" in line for line in shuffles)
+
+
 def test_observed_overlay_takes_the_latest_hour(spark):
     _, (_, edges, _, _), _, _ = saturday_trip(spark)
     day = dt.date(2024, 5, 4)
